@@ -73,17 +73,23 @@ def prepare_transactions(transactions: DataFrame, credits_add: bool = False) ->
                           "_credit": credit, "_delta": change}))
 
 
-def account_runs(accounts: DataFrame) -> DataFrame:
+def account_runs(accounts: DataFrame, per_account_row: bool = False) -> DataFrame:
     """One row per distinct (account_id, balance), with its account rows as a list.
 
     NaN and null starting balances give the same (null) run, so they share a
-    key; the original rows keep their own ``balance``.
+    key; the original rows keep their own ``balance``. With
+    ``per_account_row`` every account row gets its own run (``_dup`` tells
+    repeated rows apart), for callers that change one run but not its twin.
     """
     cols = [c for c in accounts.columns if c != "account_id"]
-    return (accounts.where(F.col("account_id").isNotNull())
-            .withColumn("_bkey", F.coalesce(F.col("balance"), F.lit(float("nan"))))
-            .groupBy(*_RUN)
-            .agg(F.collect_list(F.struct(*cols)).alias("_accounts")))
+    rows = (accounts.where(F.col("account_id").isNotNull())
+            .withColumn("_bkey", F.coalesce(F.col("balance"), F.lit(float("nan")))))
+    keys = list(_RUN)
+    if per_account_row:
+        twins = Window.partitionBy(*_RUN).orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+        rows = rows.withColumn("_dup", F.row_number().over(twins))
+        keys.append("_dup")
+    return rows.groupBy(*keys).agg(F.collect_list(F.struct(*cols)).alias("_accounts"))
 
 
 def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
@@ -100,54 +106,69 @@ def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
     }
 
 
-def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
-                 chunk_minutes: int = 60, id_prefix: int = 2) -> DataFrame:
-    """Every (transaction row, account row) match with recomputed balances.
+def running(matched: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
+            id_prefix: int = 2) -> DataFrame:
+    """Running balances over rows already matched to their run.
 
-    Returns the transaction columns (reported balances renamed
-    ``reported_opening`` and ``reported_closing``, ``account_type`` renamed
-    ``account_type_txn``), the account row's columns (``account_type`` as
-    ``account_type_acct``, ``created_at`` as ``created_at_acct``), the
-    recomputed ``opening_balance`` and ``closing_balance``, and ``seq``, the
-    row's zero-based position in its account run.
+    ``matched`` carries the run key columns, ``_bkey`` (the starting
+    balance), ``_t``, ``_delta``, ``_amt`` and ``_credit`` (see
+    :func:`prepare_transactions`). Adds ``opening_balance``,
+    ``closing_balance`` and ``seq`` using the two-level prefix sum described
+    in the module notes.
     """
-    txn = prepare_transactions(
-        transactions.withColumnsRenamed({"opening_balance": "reported_opening",
-                                         "closing_balance": "reported_closing",
-                                         "account_type": "account_type_txn"}),
-        credits_add)
-    matched = txn.join(account_runs(accounts), "account_id").withColumns(
-        _chunks(chunk_minutes, id_prefix))
-
-    totals = (matched.groupBy(*_RUN, *_CHUNK)
+    chunked = matched.withColumns(_chunks(chunk_minutes, id_prefix))
+    totals = (chunked.groupBy(*run_keys, *_CHUNK)
               .agg(F.sum("_delta").alias("_chunk_delta"), F.count(F.lit(1)).alias("_chunk_rows")))
-    before = (Window.partitionBy(*_RUN).orderBy(*_CHUNK)
+    before = (Window.partitionBy(*run_keys).orderBy(*_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        *_RUN, *_CHUNK,
+        *run_keys, *_CHUNK,
         F.coalesce(F.sum("_chunk_delta").over(before), F.lit(0)).alias("_off"),
         F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_off_rows"))
 
-    within = (Window.partitionBy(*_RUN, *_CHUNK).orderBy(*order_columns())
+    within = (Window.partitionBy(*run_keys, *_CHUNK).orderBy(*order_columns())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ran = (matched.join(offsets, [*_RUN, *_CHUNK])
+    ran = (chunked.join(offsets, [*run_keys, *_CHUNK])
            .withColumns({"_cum": F.sum("_delta").over(within),
                          "_rn": F.row_number().over(within)}))
 
     start_c = cents(F.col("_bkey"))
     closing_c = start_c + F.col("_off") + F.col("_cum")
     opening_c = F.when(F.col("_credit"), closing_c - F.col("_amt")).otherwise(closing_c + F.col("_amt"))
-    out = ran.withColumns({
+    return ran.withColumns({
         "opening_balance": from_cents(opening_c),
         "closing_balance": from_cents(closing_c),
         "seq": F.col("_off_rows") + F.col("_rn") - 1,
-    })
+    }).drop(*_CHUNK, "_off", "_off_rows", "_cum", "_rn")
+
+
+def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
+                 chunk_minutes: int = 60, id_prefix: int = 2,
+                 per_account_row: bool = False) -> DataFrame:
+    """Every (transaction row, account row) match with recomputed balances.
+
+    Returns the transaction columns (reported balances renamed
+    ``reported_opening`` and ``reported_closing``, ``account_type`` renamed
+    ``account_type_txn``), the account row's columns (``account_type`` as
+    ``account_type_acct``, ``created_at`` as ``created_at_acct``), the
+    recomputed ``opening_balance`` and ``closing_balance``, and ``seq``, the
+    row's zero-based position in its account run.
+    """
+    txn = prepare_transactions(
+        transactions.withColumnsRenamed({"opening_balance": "reported_opening",
+                                         "closing_balance": "reported_closing",
+                                         "account_type": "account_type_txn"}),
+        credits_add)
+    runs = account_runs(accounts, per_account_row)
+    run_keys = list(_RUN) + (["_dup"] if per_account_row else [])
+    out = running(txn.join(runs, "account_id"), run_keys, chunk_minutes, id_prefix)
     out = out.withColumn("_acct", F.explode("_accounts"))
     acct_fields = [c for c in accounts.columns if c != "account_id"]
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
     return out.select(
         *[c for c in txn.columns if not c.startswith("_")], "_t",
         *[F.col(f"_acct.{c}").alias(renames.get(c, c)) for c in acct_fields],
+        *[k for k in run_keys if k != "account_id"],
         "opening_balance", "closing_balance", "seq")
 
 
