@@ -111,10 +111,9 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
     ``created_at_acct`` for joining onwards. ``work`` is a folder for the
     intermediate table.
     """
-    matches = ledger.balance_runs(transactions, accounts, per_account_row=True)
-    run_keys = ["account_id", "_bkey", "_dup"]
-    keep = [c for c in matches.columns if c not in ("opening_balance", "closing_balance")]
-    base = materialize(matches.select(*keep).withColumn("_h", hash_column("transaction_id", seed)),
+    matches = ledger.matches_per_account_row(transactions, accounts)
+    run_keys = ["account_id", "_run"]
+    base = materialize(matches.withColumn("_h", hash_column("transaction_id", seed)),
                        f"{work}/matches")
     k = sample_size(base.count(), rate)
     marked = mark_first(base, k, "_h", "transaction_id")
@@ -140,19 +139,20 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
         "is_fraud": F.col("_marked"),
         "fraud_reasons": F.when(F.col("_marked"), kind_name(kind)).otherwise(F.lit("")),
     })
-    rewritten = materialize(rewritten, f"{work}/rewritten")
 
     credit = F.coalesce(F.col("transaction_type").isin(list(ledger.CREDIT_TYPES)), F.lit(False))
     amount_c = F.coalesce(F.col("_new_c"), F.lit(0).cast("bigint"))
     drain = F.coalesce(F.col("_kind") == 2, F.lit(False))
     high = F.coalesce(F.col("_kind") == 0, F.lit(False))
-    before_drains = ledger.running(
+    zero = F.lit(0).cast("bigint")
+    # Balances with every drain at zero: for a drain row, the balance before
+    # it, short of the earlier drains.
+    before_drains = materialize(ledger.with_balances(ledger.running(
         rewritten.withColumns({
             "_credit": credit,
-            "_amt": F.when(drain, F.lit(0).cast("bigint")).otherwise(amount_c),
-            "_delta": F.when(drain, F.lit(0).cast("bigint"))
-                       .when(credit, F.lit(0).cast("bigint")).otherwise(-amount_c),
-        }), run_keys)
+            "_amt": F.when(drain, zero).otherwise(amount_c),
+            "_delta": F.when(drain | credit, zero).otherwise(-amount_c),
+        }), run_keys), F.col("balance")), f"{work}/before_drains")
     drains_in = (before_drains.where(drain)
                  .select(*run_keys, "seq",
                          cents("closing_balance").alias("_before_c"),
@@ -161,17 +161,17 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
     drains = (drains_in.groupBy(*run_keys)
               .applyInPandas(_fold_drains, _drain_schema(run_keys, key_types)))
 
-    with_drains = (rewritten.join(drains, [*run_keys, "seq"], "left")
+    with_drains = (before_drains.join(drains, [*run_keys, "seq"], "left")
                    .withColumn("_final_c", F.when(drain, F.col("_drain_c")).otherwise(F.col("_new_c")))
                    .withColumn("amount", F.when(drain | high, from_cents("_final_c"))
                                .otherwise(F.col("amount"))))
-    final_c = F.coalesce(F.col("_final_c"), F.lit(0).cast("bigint"))
-    final = ledger.running(
-        with_drains.withColumns({
+    final_c = F.coalesce(F.col("_final_c"), zero)
+    final = ledger.with_balances(ledger.running(
+        with_drains.drop("_rel", "seq", "opening_balance", "closing_balance").withColumns({
             "_credit": credit,
             "_amt": final_c,
-            "_delta": F.when(credit, F.lit(0).cast("bigint")).otherwise(-final_c),
-        }), run_keys)
+            "_delta": F.when(credit, zero).otherwise(-final_c),
+        }), run_keys), F.col("balance"))
     return final.select(
         "transaction_id", "account_id", F.col("account_type_acct").alias("account_type"),
         "timestamp", "amount", "transaction_type", "merchant", "location", "is_foreign",

@@ -31,8 +31,9 @@ levels instead:
    offset.
 
 The busiest account is then spread over as many tasks as it has chunks.
-Repeated account rows are folded into one run and fanned out again after the
-window, so duplicates neither double-count nor lose rows.
+The changes to a balance do not depend on where it starts, so the sums run
+once per account id over the transactions alone, before the join with the
+account rows; each matching account row then adds its own starting balance.
 """
 
 from __future__ import annotations
@@ -45,7 +46,6 @@ from ledgerlens.functions.timestamps import parse_wallclock
 
 CREDIT_TYPES = ("deposit", "payment")
 
-_RUN = ["account_id", "_bkey"]
 _CHUNK = ["_c1", "_c2", "_c3"]
 _LAST_CHUNK = 2**62
 
@@ -73,23 +73,11 @@ def prepare_transactions(transactions: DataFrame, credits_add: bool = False) ->
                           "_credit": credit, "_delta": change}))
 
 
-def account_runs(accounts: DataFrame, per_account_row: bool = False) -> DataFrame:
-    """One row per distinct (account_id, balance), with its account rows as a list.
-
-    NaN and null starting balances give the same (null) run, so they share a
-    key; the original rows keep their own ``balance``. With
-    ``per_account_row`` every account row gets its own run (``_dup`` tells
-    repeated rows apart), for callers that change one run but not its twin.
-    """
+def account_rows(accounts: DataFrame) -> DataFrame:
+    """Per account id, the list of its account rows (repeats kept)."""
     cols = [c for c in accounts.columns if c != "account_id"]
-    rows = (accounts.where(F.col("account_id").isNotNull())
-            .withColumn("_bkey", F.coalesce(F.col("balance"), F.lit(float("nan")))))
-    keys = list(_RUN)
-    if per_account_row:
-        twins = Window.partitionBy(*_RUN).orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-        rows = rows.withColumn("_dup", F.row_number().over(twins))
-        keys.append("_dup")
-    return rows.groupBy(*keys).agg(F.collect_list(F.struct(*cols)).alias("_accounts"))
+    return (accounts.where(F.col("account_id").isNotNull())
+            .groupBy("account_id").agg(F.collect_list(F.struct(*cols)).alias("_accounts")))
 
 
 def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
@@ -106,17 +94,18 @@ def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
     }
 
 
-def running(matched: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
+def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
             id_prefix: int = 2) -> DataFrame:
-    """Running balances over rows already matched to their run.
-
-    ``matched`` carries the run key columns, ``_bkey`` (the starting
-    balance), ``_t``, ``_delta``, ``_amt`` and ``_credit`` (see
-    :func:`prepare_transactions`). Adds ``opening_balance``,
-    ``closing_balance`` and ``seq`` using the two-level prefix sum described
-    in the module notes.
+    """Running sums of ``_delta`` within each run, in event-time order.
+
+    ``rows`` carries the run key columns, ``_t``, ``_delta``, ``transaction_id``
+    and ``amount`` (see :func:`prepare_transactions`). Adds ``_rel`` (the sum
+    of changes up to and including the row, in cents) and ``seq`` (the row's
+    zero-based position in its run), using the two-level prefix sum described
+    in the module notes: chunk totals come from a partial aggregation, their
+    offsets from a small window, and the row-level window runs per chunk.
     """
-    chunked = matched.withColumns(_chunks(chunk_minutes, id_prefix))
+    chunked = rows.withColumns(_chunks(chunk_minutes, id_prefix))
     totals = (chunked.groupBy(*run_keys, *_CHUNK)
               .agg(F.sum("_delta").alias("_chunk_delta"), F.count(F.lit(1)).alias("_chunk_rows")))
     before = (Window.partitionBy(*run_keys).orderBy(*_CHUNK)
@@ -131,20 +120,27 @@ def running(matched: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
     ran = (chunked.join(offsets, [*run_keys, *_CHUNK])
            .withColumns({"_cum": F.sum("_delta").over(within),
                          "_rn": F.row_number().over(within)}))
+    return ran.withColumns({
+        "_rel": F.col("_off") + F.col("_cum"),
+        "seq": F.col("_off_rows") + F.col("_rn") - 1,
+    }).drop(*_CHUNK, "_off", "_off_rows", "_cum", "_rn")
+
+
+def with_balances(rows: DataFrame, start: Column) -> DataFrame:
+    """Recomputed balances from a starting balance (double) and the running ``_rel``.
 
-    start_c = cents(F.col("_bkey"))
-    closing_c = start_c + F.col("_off") + F.col("_cum")
+    A null or NaN start gives null balances.
+    """
+    closing_c = cents(start) + F.col("_rel")
     opening_c = F.when(F.col("_credit"), closing_c - F.col("_amt")).otherwise(closing_c + F.col("_amt"))
-    return ran.withColumns({
+    return rows.withColumns({
         "opening_balance": from_cents(opening_c),
         "closing_balance": from_cents(closing_c),
-        "seq": F.col("_off_rows") + F.col("_rn") - 1,
-    }).drop(*_CHUNK, "_off", "_off_rows", "_cum", "_rn")
+    })
 
 
 def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
-                 chunk_minutes: int = 60, id_prefix: int = 2,
-                 per_account_row: bool = False) -> DataFrame:
+                 chunk_minutes: int = 60, id_prefix: int = 2) -> DataFrame:
     """Every (transaction row, account row) match with recomputed balances.
 
     Returns the transaction columns (reported balances renamed
@@ -153,25 +149,48 @@ def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool
     ``account_type_acct``, ``created_at`` as ``created_at_acct``), the
     recomputed ``opening_balance`` and ``closing_balance``, and ``seq``, the
     row's zero-based position in its account run.
+
+    The changes to a balance do not depend on where it starts, so the running
+    sums are computed once per account id, straight from the transactions,
+    and each matching account row then adds its own starting balance.
     """
     txn = prepare_transactions(
         transactions.withColumnsRenamed({"opening_balance": "reported_opening",
                                          "closing_balance": "reported_closing",
                                          "account_type": "account_type_txn"}),
         credits_add)
-    runs = account_runs(accounts, per_account_row)
-    run_keys = list(_RUN) + (["_dup"] if per_account_row else [])
-    out = running(txn.join(runs, "account_id"), run_keys, chunk_minutes, id_prefix)
-    out = out.withColumn("_acct", F.explode("_accounts"))
+    ran = running(txn, ["account_id"], chunk_minutes, id_prefix)
+    matched = ran.join(account_rows(accounts), "account_id").withColumn(
+        "_acct", F.explode("_accounts"))
     acct_fields = [c for c in accounts.columns if c != "account_id"]
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
+    out = with_balances(matched, F.col("_acct.balance"))
     return out.select(
         *[c for c in txn.columns if not c.startswith("_")], "_t",
         *[F.col(f"_acct.{c}").alias(renames.get(c, c)) for c in acct_fields],
-        *[k for k in run_keys if k != "account_id"],
         "opening_balance", "closing_balance", "seq")
 
 
+def matches_per_account_row(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every (transaction row, account row) match, each account row its own run.
+
+    Adds ``_run`` (the account row's number among the rows of its account id),
+    so a caller can change one run without touching its twin.
+    """
+    cols = [c for c in accounts.columns if c != "account_id"]
+    numbered = (accounts.where(F.col("account_id").isNotNull())
+                .groupBy("account_id")
+                .agg(F.collect_list(F.struct(*cols)).alias("_accounts"))
+                .select("account_id", F.posexplode("_accounts").alias("_run", "_acct")))
+    txn = prepare_transactions(transactions.withColumnsRenamed(
+        {"opening_balance": "reported_opening", "closing_balance": "reported_closing",
+         "account_type": "account_type_txn"}))
+    renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
+    return txn.join(numbered, "account_id").select(
+        *[c for c in txn.columns], "_run",
+        *[F.col(f"_acct.{c}").alias(renames.get(c, c)) for c in cols])
+
+
 def running_balances(transactions: DataFrame, accounts: DataFrame,
                      credits_add: bool = False) -> DataFrame:
     """One row per match: the transaction with its recomputed balances."""

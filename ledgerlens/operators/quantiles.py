@@ -8,8 +8,10 @@ Spark's ``percentile`` aggregate is exact but merges every distinct value in
 a single task. :func:`exact_quantiles` instead finds the needed order
 statistics by histogram refinement, a distributed selection:
 
-1. one pass counts the values and takes their range per group;
-2. each further pass histograms only the values inside the current range of
+1. one pass counts the values per group into sixteen buckets per power of
+   two (a monotone function of the value, so buckets are ordered like the
+   values), which also gives each group's count;
+2. each further pass histograms only the values inside the bucket holding
    each sought rank into ``buckets`` equal-width buckets (a partial
    aggregation, so every task ships at most one small histogram), and the
    bucket holding the rank becomes the next range;
@@ -19,7 +21,7 @@ statistics by histogram refinement, a distributed selection:
 Each pass scans one column and returns at most ``buckets`` rows per sought
 rank to the driver, whatever the table size. Heavy repeated values collapse
 in the partial aggregation, so a value held by a third of all rows costs no
-more than any other. Money-like data resolves in three passes.
+more than any other. Money-like data resolves in two passes.
 
 :func:`approx_quantiles` wraps Spark's ``percentile_approx`` (a mergeable
 sketch of bounded size) with an accuracy chosen from the allowed rank error.
@@ -66,10 +68,57 @@ def _positions(n: int, q: float) -> tuple[int, int, float]:
     return lo, hi, pos - lo
 
 
+_OCTAVE_STEPS = 16
+_LOG_OFFSET = 1 << 20
+
+
+def _log_bucket(v: Column) -> Column:
+    """A monotone bucket of a double: sixteen buckets per power of two, by sign.
+
+    Needs no knowledge of the data's range, so the first pass can count the
+    values and histogram them at once. Monotone because ``log2`` is.
+    """
+    mag = F.floor(F.log2(F.abs(v)) * _OCTAVE_STEPS).cast("bigint")
+    return (F.when(v > 0, mag + _LOG_OFFSET)
+            .when(v < 0, -(mag + _LOG_OFFSET))
+            .otherwise(F.lit(0).cast("bigint")))
+
+
+def _probe_columns(probes: list[tuple], key_names: list[str], grouped: bool) -> dict[str, Column]:
+    """Columns naming the probe a value falls in, and that probe's range and mode."""
+    pid = None
+    for group, pnum, lo, hi, _exact in probes:
+        cond = F.col("_v").between(F.lit(lo), F.lit(hi))
+        if grouped:
+            for name, g in zip(key_names, group):
+                cond = cond & (F.col(name).isNull() if g is None else F.col(name) == F.lit(g))
+        pid = (F.when(cond, F.lit(pnum)) if pid is None else pid.when(cond, F.lit(pnum)))
+    pick = F.col("_pid") + 1
+    return {
+        "_pid": pid,
+        "_a": F.element_at(F.array(*[F.lit(float(p[2])) for p in probes]), pick),
+        "_b": F.element_at(F.array(*[F.lit(float(p[3])) for p in probes]), pick),
+        "_exact": F.element_at(F.array(*[F.lit(p[4]) for p in probes]), pick),
+    }
+
+
+def _resolve(t: _Target, entries: list) -> None:
+    seen = t.below
+    for r in sorted(entries, key=lambda r: r["_k"]):
+        if seen + r["_c"] > t.rank:
+            if r["_mn"] == r["_mx"]:
+                t.value = r["_mn"]
+            else:
+                t.lo, t.hi, t.below, t.rows = r["_mn"], r["_mx"], seen, r["_c"]
+            return
+        seen += r["_c"]
+    raise RuntimeError("rank not found; the input changed between passes")
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
                     by: Sequence[str] = (), buckets: int = 4096,
                     collect_limit: int = 20_000, max_groups: int = 100_000,
-                    max_passes: int = 64) -> QuantileResult:
+                    max_passes: int = 64, max_inline_probes: int = 64) -> QuantileResult:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns counts of non-null, non-NaN values and the quantiles for every
@@ -78,24 +127,28 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
     per-group results travel to the driver.
     """
     value_col = F.col(value) if isinstance(value, str) else value
+    grouped = bool(by)
     keys = [F.col(b).alias(f"_g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("_g0")]
     key_names = [f"_g{i}" for i in range(max(len(by), 1))]
     base = df.select(*keys, value_col.cast("double").alias("_v"))
-
-    stats = (base.groupBy(*key_names)
-             .agg(F.count(F.when(valid_number(F.col("_v")), 1)).alias("_n"),
-                  F.min(F.when(valid_number(F.col("_v")), F.col("_v"))).alias("_lo"),
-                  F.max(F.when(valid_number(F.col("_v")), F.col("_v"))).alias("_hi"))
-             .limit(max_groups + 1).collect())
-    if len(stats) > max_groups:
+    valid = valid_number(F.col("_v"))
+
+    first = (base.groupBy(*key_names, F.when(valid, _log_bucket(F.col("_v"))).alias("_k"))
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
+                  F.max("_v").alias("_mx"))
+             .collect())
+    per_group: dict[tuple, list] = {}
+    for r in first:
+        per_group.setdefault(tuple(r[k] for k in key_names), []).append(r)
+    if len(per_group) > max_groups:
         raise ValueError(f"more than {max_groups} groups; per-group quantiles would not fit")
 
     result = QuantileResult()
     targets: dict[tuple, _Target] = {}
     plan: dict[tuple, list[tuple[int, int, float]]] = {}
-    for row in stats:
-        group = tuple(row[k] for k in key_names)
-        n = row["_n"]
+    for group, entries in per_group.items():
+        entries = [r for r in entries if r["_k"] is not None]
+        n = sum(r["_c"] for r in entries)
         result.counts[group] = n
         if n == 0:
             continue
@@ -103,13 +156,12 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
         for lo_rank, hi_rank, _ in plan[group]:
             for rank in (lo_rank, hi_rank):
                 if (group, rank) not in targets:
-                    t = _Target(group, rank, row["_lo"], row["_hi"], 0, n)
-                    if t.lo == t.hi:
-                        t.value = t.lo
+                    t = _Target(group, rank, 0.0, 0.0, 0, n)
+                    _resolve(t, entries)
                     targets[(group, rank)] = t
 
-    valid = base.where(valid_number(F.col("_v")))
     spark = df.sparkSession
+    valid_rows = base.where(valid)
     for _ in range(max_passes):
         active = [t for t in targets.values() if t.value is None]
         if not active:
@@ -120,17 +172,21 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
             pkey = (t.group, t.lo, t.hi)
             if pkey not in probes:
                 probes[pkey] = len(probes)
-                exact = t.rows <= collect_limit
-                probe_rows.append((*t.group, probes[pkey], t.lo, t.hi, exact))
-        probe_schema = T.StructType(
-            [T.StructField(k, f.dataType, True) for k, f in
-             zip(key_names, base.select(*key_names).schema.fields)]
-            + [T.StructField("_pid", T.IntegerType()), T.StructField("_a", T.DoubleType()),
-               T.StructField("_b", T.DoubleType()), T.StructField("_exact", T.BooleanType())])
-        probe_df = spark.createDataFrame(probe_rows, probe_schema)
-        cond = [valid[k].eqNullSafe(probe_df[k]) for k in key_names]
-        cond.append(valid["_v"].between(probe_df["_a"], probe_df["_b"]))
-        inside = valid.join(F.broadcast(probe_df), cond, "inner")
+                probe_rows.append((t.group, probes[pkey], t.lo, t.hi, t.rows <= collect_limit))
+        if len(probe_rows) <= max_inline_probes:
+            inside = (valid_rows.withColumns(_probe_columns(probe_rows, key_names, grouped))
+                      .where(F.col("_pid").isNotNull()))
+        else:
+            probe_schema = T.StructType(
+                [T.StructField(k, f.dataType, True) for k, f in
+                 zip(key_names, base.select(*key_names).schema.fields)]
+                + [T.StructField("_pid", T.IntegerType()), T.StructField("_a", T.DoubleType()),
+                   T.StructField("_b", T.DoubleType()), T.StructField("_exact", T.BooleanType())])
+            probe_df = spark.createDataFrame(
+                [(*g, pid, lo, hi, ex) for g, pid, lo, hi, ex in probe_rows], probe_schema)
+            cond = [valid_rows[k].eqNullSafe(probe_df[k]) for k in key_names]
+            cond.append(valid_rows["_v"].between(probe_df["_a"], probe_df["_b"]))
+            inside = valid_rows.join(F.broadcast(probe_df), cond, "inner")
         half_width = F.col("_b") / 2 - F.col("_a") / 2
         bucket = F.least(
             F.floor((F.col("_v") / 2 - F.col("_a") / 2) / half_width * buckets),
@@ -144,19 +200,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
         for r in hist:
             per_probe.setdefault(r["_pid"], []).append(r)
         for t in active:
-            entries = sorted(per_probe.get(probes[(t.group, t.lo, t.hi)], []),
-                             key=lambda r: r["_k"])
-            seen = t.below
-            for r in entries:
-                if seen + r["_c"] > t.rank:
-                    if r["_mn"] == r["_mx"]:
-                        t.value = r["_mn"]
-                    else:
-                        t.lo, t.hi, t.below, t.rows = r["_mn"], r["_mx"], seen, r["_c"]
-                    break
-                seen += r["_c"]
-            else:
-                raise RuntimeError("rank not found; the input changed between passes")
+            _resolve(t, per_probe.get(probes[(t.group, t.lo, t.hi)], []))
     else:
         raise RuntimeError("exact quantile selection did not converge")
 
