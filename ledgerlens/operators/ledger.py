@@ -50,17 +50,28 @@ _CHUNK = ["_c1", "_c2", "_c3"]
 _LAST_CHUNK = 2**62
 
 
+# Rows of a run are ordered by event time, transaction id and amount; rows
+# still tied are put in a fixed order by the remaining landed fields, so a
+# re-run (or another engine) gives the same balances.
+ORDER = ["_t", "transaction_id", "amount", "transaction_type", "timestamp",
+         "reported_opening", "reported_closing"]
+
+
 def order_columns() -> list[Column]:
-    """The order of rows within an account run, as sort expressions."""
-    return [F.col("_t").asc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
-            F.col("amount").asc_nulls_last()]
+    """The order of rows within an account run, as sort expressions (nulls last)."""
+    return [F.col(c).asc_nulls_last() for c in ORDER]
 
 
 def order_key() -> Column:
     """A struct that sorts like :func:`order_columns`, for ``min_by``/``max_by``."""
-    return F.struct(F.col("_t").isNull(), F.col("_t"),
-                    F.col("transaction_id").isNull(), F.col("transaction_id"),
-                    F.col("amount").isNull(), F.col("amount"))
+    parts = []
+    for c in ORDER:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
+_REPORTED = {"opening_balance": "reported_opening", "closing_balance": "reported_closing",
+             "account_type": "account_type_txn"}
 
 
 def prepare_transactions(transactions: DataFrame, credits_add: bool = False) -> DataFrame:
@@ -154,11 +165,7 @@ def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool
     sums are computed once per account id, straight from the transactions,
     and each matching account row then adds its own starting balance.
     """
-    txn = prepare_transactions(
-        transactions.withColumnsRenamed({"opening_balance": "reported_opening",
-                                         "closing_balance": "reported_closing",
-                                         "account_type": "account_type_txn"}),
-        credits_add)
+    txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED), credits_add)
     ran = running(txn, ["account_id"], chunk_minutes, id_prefix)
     matched = ran.join(account_rows(accounts), "account_id").withColumn(
         "_acct", F.explode("_accounts"))
@@ -182,9 +189,7 @@ def matches_per_account_row(transactions: DataFrame, accounts: DataFrame) -> Dat
                 .groupBy("account_id")
                 .agg(F.collect_list(F.struct(*cols)).alias("_accounts"))
                 .select("account_id", F.posexplode("_accounts").alias("_run", "_acct")))
-    txn = prepare_transactions(transactions.withColumnsRenamed(
-        {"opening_balance": "reported_opening", "closing_balance": "reported_closing",
-         "account_type": "account_type_txn"}))
+    txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED))
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
     return txn.join(numbered, "account_id").select(
         *[c for c in txn.columns], "_run",
@@ -227,7 +232,7 @@ def latest_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     changes, so no window is needed: one partial aggregation per run, which
     a busy account cannot skew.
     """
-    txn = prepare_transactions(transactions)
+    txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED))
     runs = (accounts.where(F.col("account_id").isNotNull())
             .select("account_id", "balance").distinct())
     matched = txn.join(runs, "account_id")

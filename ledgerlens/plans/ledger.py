@@ -79,11 +79,15 @@ m AS (
     CASE WHEN isnan(r.balance) THEN NULL ELSE round(r.balance * 100)::BIGINT END
       + sum(CASE WHEN cr THEN {credit_change} ELSE -ac END) OVER (
           PARTITION BY t.account_id, r.balance
-          ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST
+          ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST,
+                   transaction_type NULLS LAST, "timestamp" NULLS LAST,
+                   opening_balance NULLS LAST, closing_balance NULLS LAST
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close_c,
     row_number() OVER (
           PARTITION BY t.account_id, r.balance
-          ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST) - 1 AS seq
+          ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST,
+                   transaction_type NULLS LAST, "timestamp" NULLS LAST,
+                   opening_balance NULLS LAST, closing_balance NULLS LAST) - 1 AS seq
   FROM t JOIN runs r ON t.account_id = r.account_id)
 SELECT m.*, a.account_type AS account_type_acct, a.customer_id AS acct_customer_id,
   a.account_number, a.created_at AS created_at_acct, a.balance AS acct_balance,

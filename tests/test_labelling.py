@@ -51,9 +51,15 @@ def _cents(x):
 def _order(row, amount):
     t = _t(row["timestamp"])
     tid = row["transaction_id"]
-    nan = amount is not None and math.isnan(amount)
-    return (t is None, t or datetime.min, tid is None, tid or "",
-            amount is None, nan, 0.0 if amount is None or nan else amount)
+    def num(x):
+        nan = x is not None and math.isnan(x)
+        return (x is None, nan, 0.0 if x is None or nan else x)
+
+    def text(x):
+        return (x is None, x or "")
+    return (t is None, t or datetime.min, *text(tid), *num(amount),
+            *text(row["transaction_type"]), *text(row["timestamp"]),
+            *num(row["_rep_open"]), *num(row["_rep_close"]))
 
 
 def brute_force_labels(folder, rate=0.05, seed=42):
@@ -86,6 +92,7 @@ def brute_force_labels(folder, rate=0.05, seed=42):
     for i, (aid, r, a) in enumerate(matches):
         row = dict(r)
         row["_run"] = aid
+        row["_rep_open"], row["_rep_close"] = r["opening_balance"], r["closing_balance"]
         row["_start"] = a["balance"]
         row["account_type"] = a["account_type"]
         row["_kind"] = None
@@ -146,7 +153,7 @@ def brute_force_labels(folder, rate=0.05, seed=42):
     return [tuple(r[c] for c in cols) for r in rows]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_labelled_matches_brute_force(spark, sf001, scale):
     folder = sf001.replace("sf0.001", scale)
     got = P.labelled_transactions(spark, folder).collect()
