@@ -54,7 +54,8 @@ _LAST_CHUNK = 2**62
 # still tied are put in a fixed order by the remaining landed fields, so a
 # re-run (or another engine) gives the same balances.
 ORDER = ["_t", "transaction_id", "amount", "transaction_type", "timestamp",
-         "reported_opening", "reported_closing"]
+         "reported_opening", "reported_closing", "merchant", "location", "account_type_txn",
+         "is_foreign", "is_high_risk_country", "is_fraud", "fraud_reasons"]
 
 
 def order_columns() -> list[Column]:

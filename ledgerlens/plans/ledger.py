@@ -81,13 +81,19 @@ m AS (
           PARTITION BY t.account_id, r.balance
           ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST,
                    transaction_type NULLS LAST, "timestamp" NULLS LAST,
-                   opening_balance NULLS LAST, closing_balance NULLS LAST
+                   opening_balance NULLS LAST, closing_balance NULLS LAST,
+                   merchant NULLS LAST, location NULLS LAST, account_type NULLS LAST,
+                   is_foreign NULLS LAST, is_high_risk_country NULLS LAST,
+                   is_fraud NULLS LAST, fraud_reasons NULLS LAST
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close_c,
     row_number() OVER (
           PARTITION BY t.account_id, r.balance
           ORDER BY ts NULLS LAST, transaction_id NULLS LAST, amount NULLS LAST,
                    transaction_type NULLS LAST, "timestamp" NULLS LAST,
-                   opening_balance NULLS LAST, closing_balance NULLS LAST) - 1 AS seq
+                   opening_balance NULLS LAST, closing_balance NULLS LAST,
+                   merchant NULLS LAST, location NULLS LAST, account_type NULLS LAST,
+                   is_foreign NULLS LAST, is_high_risk_country NULLS LAST,
+                   is_fraud NULLS LAST, fraud_reasons NULLS LAST) - 1 AS seq
   FROM t JOIN runs r ON t.account_id = r.account_id)
 SELECT m.*, a.account_type AS account_type_acct, a.customer_id AS acct_customer_id,
   a.account_number, a.created_at AS created_at_acct, a.balance AS acct_balance,

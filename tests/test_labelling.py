@@ -57,9 +57,15 @@ def _order(row, amount):
 
     def text(x):
         return (x is None, x or "")
+
+    def flag(x):
+        return (x is None, bool(x))
     return (t is None, t or datetime.min, *text(tid), *num(amount),
             *text(row["transaction_type"]), *text(row["timestamp"]),
-            *num(row["_rep_open"]), *num(row["_rep_close"]))
+            *num(row["_rep_open"]), *num(row["_rep_close"]),
+            *text(row["merchant"]), *text(row["location"]), *text(row["_type_txn"]),
+            *flag(row["is_foreign"]), *flag(row["is_high_risk_country"]),
+            *flag(row["is_fraud"]), *text(row["fraud_reasons"]))
 
 
 def brute_force_labels(folder, rate=0.05, seed=42):
@@ -93,6 +99,7 @@ def brute_force_labels(folder, rate=0.05, seed=42):
         row = dict(r)
         row["_run"] = aid
         row["_rep_open"], row["_rep_close"] = r["opening_balance"], r["closing_balance"]
+        row["_type_txn"] = r["account_type"]
         row["_start"] = a["balance"]
         row["account_type"] = a["account_type"]
         row["_kind"] = None
