@@ -41,7 +41,7 @@ from ledgerlens.functions.hashing import hex_slice_value
 from ledgerlens.functions.money import cents, from_cents
 from ledgerlens.operators import ledger
 from ledgerlens.operators.rules import BLACKLISTED_MERCHANTS
-from ledgerlens.operators.sampling import hash_column, mark_first, sample_size
+from ledgerlens.operators.sampling import hash_column, mark_first
 from ledgerlens.session import materialize
 
 # Anomaly kinds, by number, as written to ``fraud_reasons``.
@@ -115,8 +115,7 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
     run_keys = ["account_id", "_run"]
     base = materialize(matches.withColumn("_h", hash_column("transaction_id", seed)),
                        f"{work}/matches")
-    k = sample_size(base.count(), rate)
-    marked = mark_first(base, k, "_h", "transaction_id")
+    marked = mark_first(base, rate, "_h", "transaction_id")
 
     h = F.col("_h")
     kind = F.when(F.col("_marked"), kind_of(h))

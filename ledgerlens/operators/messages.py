@@ -82,20 +82,42 @@ def payload_problem(value: Column, schema: T.StructType) -> Column:
 def quarantine(envelope: DataFrame,
                topic_schemas: Mapping[str, T.StructType] = schemas.TOPIC_SCHEMAS) -> DataFrame:
     """Messages on the known topics whose payload does not decode cleanly."""
+    return quarantined(triage(envelope, topic_schemas))
+
+
+def clean_messages(envelope: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
+    """Messages on ``topic`` whose payload decodes cleanly."""
+    return route(envelope, topic).where(payload_problem(F.col("value"), schema).isNull())
+
+
+def triage(envelope: DataFrame,
+           topic_schemas: Mapping[str, T.StructType] = schemas.TOPIC_SCHEMAS) -> DataFrame:
+    """Messages on the known topics with their ``problem`` (null when clean) and,
+    for clean ones, the decoded row in a column ``_row_<topic>``.
+
+    One projection parses each payload; the quarantine table and the landed
+    tables are then filters of this one frame.
+    """
     problem = F.lit(None).cast("string")
     for topic, schema in reversed(list(topic_schemas.items())):
         problem = F.when(F.col("topic") == topic, payload_problem(F.col("value"), schema)) \
             .otherwise(problem)
+    rows = {f"_row_{topic}": F.when(F.col("topic") == topic, json_codec.decode("value", schema))
+            for topic, schema in topic_schemas.items()}
     return (envelope.where(F.col("topic").isin(list(topic_schemas)))
             .withColumn("problem", problem)
-            .where(F.col("problem").isNotNull())
+            .withColumns(rows))
+
+
+def quarantined(triaged: DataFrame) -> DataFrame:
+    return (triaged.where(F.col("problem").isNotNull())
             .select("topic", "partition", "offset", "problem",
                     json_codec.payload_display("value").alias("value")))
 
 
-def clean_messages(envelope: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
-    """Messages on ``topic`` whose payload decodes cleanly."""
-    return route(envelope, topic).where(payload_problem(F.col("value"), schema).isNull())
+def landed_rows(triaged: DataFrame, topic: str) -> DataFrame:
+    return (triaged.where((F.col("topic") == topic) & F.col("problem").isNull())
+            .select(f"_row_{topic}.*"))
 
 
 def unknown_topics(envelope: DataFrame, known: tuple[str, ...] = KNOWN_TOPICS) -> DataFrame:

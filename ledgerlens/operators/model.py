@@ -72,8 +72,11 @@ def features(wide: DataFrame) -> tuple[DataFrame, list[str]]:
     return wide.withColumns(cols), list(cols)
 
 
-def fit(train: DataFrame, feature_names: list[str], max_iter: int = 100) -> PipelineModel:
-    """Fit the scaler and logistic regression on rows with a known label."""
+def fit(train: DataFrame, feature_names: list[str], max_iter: int = 30) -> PipelineModel:
+    """Fit the scaler and logistic regression on rows with a known label.
+
+    Spark ML persists the assembled training rows itself while it iterates.
+    """
     labelled = train.where(F.col("is_fraud").isNotNull()).withColumn(
         "label", F.col("is_fraud").cast("double"))
     pipeline = Pipeline(stages=[

@@ -57,16 +57,31 @@ def _equal(h: Column, key: Column, b: Boundary) -> Column:
     return (h == F.lit(b.h)) & same_key
 
 
-def kth_boundary(df: DataFrame, k: int, h: str = "_h", key: str = "transaction_id",
-                 step: int = 3, collect_limit: int = 50_000) -> Boundary:
-    """The key of the ``k``-th smallest row (1-based) by ``(h, key)``, nulls last."""
-    rank = k - 1
+def kth_boundary(df: DataFrame, k: int | None = None, h: str = "_h",
+                 key: str = "transaction_id", step: int = 3, collect_limit: int = 50_000,
+                 rate: float | None = None) -> tuple[Boundary | None, int, int]:
+    """The key of the ``k``-th smallest row (1-based) by ``(h, key)``, nulls last.
+
+    Pass ``rate`` instead of ``k`` to take ``k = floor(n * rate)``; ``n`` comes
+    from the first histogram pass. Returns the boundary (None when k is 0),
+    ``k`` and ``n``.
+    """
     parent, before, length = "", 0, step
+    n_rows = None
     while True:
         scope = df.where(F.col(h).startswith(parent)) if parent else df
         counts = sorted((r["_p"], r["_n"]) for r in
                         scope.groupBy(F.substring(h, 1, length).alias("_p"))
                         .agg(F.count(F.lit(1)).alias("_n")).collect())
+        if n_rows is None:
+            n_rows = sum(c for _, c in counts)
+            if k is None:
+                k = sample_size(n_rows, rate)
+            if k <= 0:
+                return None, 0, n_rows
+            if k > n_rows:
+                raise ValueError("k exceeds the number of rows")
+        rank = k - 1
         for prefix, n in counts:
             if before + n > rank:
                 parent = prefix
@@ -74,29 +89,30 @@ def kth_boundary(df: DataFrame, k: int, h: str = "_h", key: str = "transaction_i
                 break
             before += n
         else:
-            raise ValueError("k exceeds the number of rows")
+            raise RuntimeError("rank not found; the input changed between passes")
         if bucket_rows <= collect_limit or length >= 32:
             keys = (df.where(F.col(h).startswith(parent))
                     .groupBy(h, key).agg(F.count(F.lit(1)).alias("_n")).collect())
             ordered = sorted(keys, key=lambda r: (r[h], r[key] is None, r[key] or ""))
             for r in ordered:
                 if before + r["_n"] > rank:
-                    return Boundary(r[h], r[key], before)
+                    return Boundary(r[h], r[key], before), k, n_rows
                 before += r["_n"]
             raise RuntimeError("rank not found; the input changed between passes")
         length += step
 
 
-def mark_first(df: DataFrame, k: int, h: str = "_h", key: str = "transaction_id",
+def mark_first(df: DataFrame, rate: float, h: str = "_h", key: str = "transaction_id",
                mark: str = "_marked") -> DataFrame:
-    """``df`` with a boolean ``mark`` on exactly its first ``k`` rows by ``(h, key)``.
+    """``df`` with a boolean ``mark`` on exactly its first ``floor(n * rate)`` rows
+    by ``(h, key)``.
 
     Rows tied with the boundary key are marked in an arbitrary order until
-    ``k`` is reached.
+    the count is reached.
     """
-    if k <= 0:
+    b, k, _ = kth_boundary(df, h=h, key=key, rate=rate)
+    if b is None:
         return df.withColumn(mark, F.lit(False))
-    b = kth_boundary(df, k, h, key)
     need = k - b.before
     hc, kc = F.col(h), F.col(key)
     rest = df.where(~_equal(hc, kc, b)).withColumn(mark, _less(hc, kc, b))
@@ -115,12 +131,10 @@ def exact_sample(df: DataFrame, key: str, rate: float, seed: int | str = 42) ->
     """
     keyed = (df.where(F.col(key).isNotNull())
              .select(F.col(key).alias("_key"), seeded_md5(key, seed).alias("h")))
-    n = keyed.count()
-    k = sample_size(n, rate)
     spark = df.sparkSession
-    if k == 0:
+    b, k, _ = kth_boundary(keyed, h="h", key="_key", rate=rate)
+    if b is None:
         return keyed.where(F.lit(False)).select(F.col("_key").alias(key), "h")
-    b = kth_boundary(keyed, k, "h", "_key")
     below = keyed.where(_less(F.col("h"), F.col("_key"), b)).select(F.col("_key").alias(key), "h")
     copies = spark.range(k - b.before).select(F.lit(b.key).alias(key), F.lit(b.h).alias("h"))
     return below.unionByName(copies)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,13 +34,15 @@ def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame
 
     The clean messages of each known topic are landed beside it, decoded.
     """
-    env = read_messages(spark, folder)
     out = run_folder(spark, "quarantine")
-    bad = materialize(M.quarantine(env), f"{out}/quarantine")
-    for topic, schema in schemas.TOPIC_SCHEMAS.items():
-        clean = M.clean_messages(env, topic, schema)
-        (M.decode_topic(clean, topic, schema, keep=())
-         .write.mode("overwrite").parquet(f"{out}/{schemas.SINK_NAMES[topic]}"))
+    triaged = M.triage(read_messages(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = materialize(M.quarantined(triaged), f"{out}/quarantine")
+        for topic in schemas.TOPIC_SCHEMAS:
+            (M.landed_rows(triaged, topic)
+             .write.mode("overwrite").parquet(f"{out}/{schemas.SINK_NAMES[topic]}"))
+    finally:
+        triaged.unpersist()
     return bad
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import model
 from ledgerlens.plans import screening
-from ledgerlens.session import materialize, run_folder
 
 
 def fraud_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the hash-chosen training rows and score the held-out ones."""
-    wide = materialize(screening.wide_table(spark, folder), f"{run_folder(spark, 'model')}/wide")
-    return model.train_and_score(wide)
+    return model.train_and_score(screening.wide_table(spark, folder))
