@@ -24,8 +24,9 @@ Kinds 0, 1, 3 and 4 are row-local. A drain depends on the balance before it,
 which depends on earlier drains of the same account run, so drains are
 resolved in three steps: a running balance with every drain at zero gives,
 for each drain, the balance before it excluding earlier drains; a fold over
-the drain rows of each run (only those rows, about 1% of the table) then
-subtracts the earlier drains in order; finally the balances are recomputed
+the drain rows of each run (only those rows, about 1% of the table), hash
+partitioned by run and sorted by position, then subtracts the earlier drains
+in order while streaming batch by batch; finally the balances are recomputed
 over the rewritten rows.
 """
 
@@ -82,23 +83,32 @@ def _drain_schema(run_keys: list[str], key_types: dict[str, T.DataType]) -> T.St
                            T.StructField("_drain_c", T.LongType(), True)])
 
 
-def _fold_drains(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Drain amounts of one run, in order: each takes a share of the balance
-    left after the drains before it."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    out = np.empty(len(pdf), dtype=object)
-    earlier = 0
-    for i, (before, share) in enumerate(zip(pdf["_before_c"].tolist(), pdf["_share"].tolist())):
-        if before is None or pd.isna(before):
-            out[i] = None
-            continue
-        c = int(before) - earlier
-        product = c * int(share)
-        d = abs(product) // 10000 * (1 if product >= 0 else -1)
-        out[i] = d
-        earlier += d
-    pdf = pdf.assign(_drain_c=pd.array(list(out), dtype="Int64"))
-    return pdf.drop(columns=["_before_c", "_share"])
+def _fold_drains(run_keys: list[str]):
+    """A fold over drain rows sorted by run and position, batch by batch.
+
+    Each drain takes its share of the balance left after the drains before
+    it in the same run. The running total is carried across Arrow batches,
+    so memory stays bounded by one batch however many drains a run has.
+    """
+    def fold(batches):
+        current, earlier = None, 0
+        for pdf in batches:
+            keys = list(zip(*[pdf[k].tolist() for k in run_keys]))
+            out = np.empty(len(pdf), dtype=object)
+            for i, (key, before, share) in enumerate(
+                    zip(keys, pdf["_before_c"].tolist(), pdf["_share"].tolist())):
+                if key != current:
+                    current, earlier = key, 0
+                if before is None or pd.isna(before):
+                    out[i] = None
+                    continue
+                product = (int(before) - earlier) * int(share)
+                d = abs(product) // 10000 * (1 if product >= 0 else -1)
+                out[i] = d
+                earlier += d
+            yield pdf.assign(_drain_c=pd.array(list(out), dtype="Int64")).drop(
+                columns=["_before_c", "_share"])
+    return fold
 
 
 def label(transactions: DataFrame, accounts: DataFrame, work: str,
@@ -157,8 +167,8 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
                          cents("closing_balance").alias("_before_c"),
                          (F.lit(9000) + F.col("_u") % 1001).alias("_share")))
     key_types = {f.name: f.dataType for f in drains_in.schema.fields}
-    drains = (drains_in.groupBy(*run_keys)
-              .applyInPandas(_fold_drains, _drain_schema(run_keys, key_types)))
+    drains = (drains_in.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq")
+              .mapInPandas(_fold_drains(run_keys), _drain_schema(run_keys, key_types)))
 
     with_drains = (before_drains.join(drains, [*run_keys, "seq"], "left")
                    .withColumn("_final_c", F.when(drain, F.col("_drain_c")).otherwise(F.col("_new_c")))

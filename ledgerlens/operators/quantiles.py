@@ -118,7 +118,8 @@ def _resolve(t: _Target, entries: list) -> None:
 def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
                     by: Sequence[str] = (), buckets: int = 4096,
                     collect_limit: int = 20_000, max_groups: int = 100_000,
-                    max_passes: int = 64, max_inline_probes: int = 64) -> QuantileResult:
+                    max_passes: int = 64, max_inline_probes: int = 64,
+                    max_first_pass_rows: int = 2_000_000) -> QuantileResult:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns counts of non-null, non-NaN values and the quantiles for every
@@ -136,7 +137,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
     first = (base.groupBy(*key_names, F.when(valid, _log_bucket(F.col("_v"))).alias("_k"))
              .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
                   F.max("_v").alias("_mx"))
-             .collect())
+             .limit(max_first_pass_rows + 1).collect())
+    if len(first) > max_first_pass_rows:
+        raise ValueError("too many groups for exact per-group quantiles; "
+                         "use approx_quantiles instead")
     per_group: dict[tuple, list] = {}
     for r in first:
         per_group.setdefault(tuple(r[k] for k in key_names), []).append(r)
