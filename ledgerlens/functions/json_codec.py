@@ -22,7 +22,7 @@ returns the raw content of string tokens but the quoted form of bare ``NaN``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,48 +55,102 @@ def payload_display(value: Column | str) -> Column:
     return F.make_valid_utf8(as_col(value))
 
 
-class Decoded:
-    """The two parses of a payload and the expressions derived from them."""
+class Parsed:
+    """The two parses of a payload, held in columns of a DataFrame.
 
-    def __init__(self, text: Column, schema: T.StructType):
+    :meth:`add` parses each payload once into three columns (the text, the
+    typed parse and the all-string parse); the other methods read fields from
+    those columns. Keeping the parses in their own projection matters: an
+    expression that referred to ``from_json`` once per field would parse the
+    payload once per field.
+    """
+
+    def __init__(self, schema: T.StructType, name: str = "_json"):
         self.schema = schema
-        self.typed = F.from_json(text, _with_corrupt(schema), _PARSE_OPTIONS)
-        self.loose = F.from_json(text, _as_text(schema), _PARSE_OPTIONS)
-        self.is_json_object = self.loose.isNotNull() & self.loose[CORRUPT].isNull()
+        self.text = f"{name}_text"
+        self.typed = f"{name}_typed"
+        self.loose = f"{name}_loose"
+
+    def add(self, df: DataFrame, value: Column, binary: bool = True) -> DataFrame:
+        """``df`` with the three parse columns.
+
+        The parses sit behind a one-element ``explode``, which neither filters
+        nor projections are moved across, so a later condition on a decoded
+        field cannot copy the parse into itself and run it again.
+        """
+        text = payload_text(value) if binary else value
+        wrapped = df.withColumn(self.text, text).withColumn("_parse", F.explode(F.array(F.struct(
+            F.from_json(F.col(self.text), _with_corrupt(self.schema),
+                        _PARSE_OPTIONS).alias(self.typed),
+            F.from_json(F.col(self.text), _as_text(self.schema),
+                        _PARSE_OPTIONS).alias(self.loose)))))
+        return wrapped.select(*[F.col(c) for c in wrapped.columns if c != "_parse"],
+                              F.col(f"_parse.{self.typed}").alias(self.typed),
+                              F.col(f"_parse.{self.loose}").alias(self.loose))
+
+    def is_json_object(self) -> Column:
+        loose = F.col(self.loose)
+        return loose.isNotNull() & loose[CORRUPT].isNull()
+
+    def _string_token_in_number(self, name: str) -> Column:
+        return F.coalesce(F.col(self.loose)[name].isin(_NON_NUMERIC_STRINGS), F.lit(False))
 
     def field(self, f: T.StructField) -> Column:
-        typed = self.typed[f.name]
+        typed = F.col(self.typed)[f.name]
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return F.when(~F.coalesce(self.loose[f.name].isin(_NON_NUMERIC_STRINGS), F.lit(False)),
-                          typed)
-        return typed
+            typed = F.when(~self._string_token_in_number(f.name), typed)
+        return F.when(self.is_json_object(), typed)
 
     def fields(self) -> list[Column]:
-        return [F.when(self.is_json_object, self.field(f)).alias(f.name)
-                for f in self.schema.fields]
+        return [self.field(f).alias(f.name) for f in self.schema.fields]
 
     def struct(self) -> Column:
         return F.struct(*self.fields())
 
     def has_type_mismatch(self) -> Column:
         """True when a double or boolean field holds a value of another JSON type."""
-        bad_number = F.lit(False)
+        bad = F.col(self.typed)[CORRUPT].isNotNull()
         for f in self.schema.fields:
             if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-                bad_number = bad_number | F.coalesce(
-                    self.loose[f.name].isin(_NON_NUMERIC_STRINGS), F.lit(False))
-        return self.typed[CORRUPT].isNotNull() | bad_number
+                bad = bad | self._string_token_in_number(f.name)
+        return bad
+
+    def columns(self) -> list[str]:
+        return [self.text, self.typed, self.loose]
+
+
+def decode_frame(df: DataFrame, value: str, schema: T.StructType,
+                 keep: tuple[str, ...] = (), binary: bool = True) -> DataFrame:
+    """``keep`` columns of ``df`` followed by ``value`` decoded into the fields of ``schema``."""
+    parsed = Parsed(schema)
+    return parsed.add(df, F.col(value), binary).select(*keep, *parsed.fields())
 
 
 def decode(value: Column | str, schema: T.StructType) -> Column:
-    """Decode a binary or string JSON payload into a struct of ``schema``."""
-    value = as_col(value)
-    return Decoded(payload_text(value), schema).struct()
+    """Decode one binary JSON payload column into a struct of ``schema``.
+
+    For a single use in a projection; pipelines that read several fields use
+    :func:`decode_frame`, which parses each payload once.
+    """
+    return _decode_expr(payload_text(as_col(value)), schema)
 
 
 def decode_text(text: Column | str, schema: T.StructType) -> Column:
-    """Decode an already-textual JSON payload into a struct of ``schema``."""
-    return Decoded(as_col(text), schema).struct()
+    """Decode one textual JSON payload column into a struct of ``schema``."""
+    return _decode_expr(as_col(text), schema)
+
+
+def _decode_expr(text: Column, schema: T.StructType) -> Column:
+    typed = F.from_json(text, _with_corrupt(schema), _PARSE_OPTIONS)
+    loose = F.from_json(text, _as_text(schema), _PARSE_OPTIONS)
+    ok = loose.isNotNull() & loose[CORRUPT].isNull()
+    out = []
+    for f in schema.fields:
+        v = typed[f.name]
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            v = F.when(~F.coalesce(loose[f.name].isin(_NON_NUMERIC_STRINGS), F.lit(False)), v)
+        out.append(F.when(ok, v).alias(f.name))
+    return F.struct(*out)
 
 
 def _string_token(c: Column) -> Column:

@@ -30,9 +30,7 @@ def route(envelope: DataFrame, topic: str) -> DataFrame:
 def decode_topic(envelope: DataFrame, topic: str, schema: T.StructType,
                  keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Messages on ``topic`` decoded with ``schema``; ``keep`` envelope columns first."""
-    decoded = route(envelope, topic).select(
-        *keep, json_codec.decode("value", schema).alias("_d"))
-    return decoded.select(*keep, *[F.col(f"_d.{f.name}").alias(f.name) for f in schema.fields])
+    return json_codec.decode_frame(route(envelope, topic), "value", schema, keep)
 
 
 def is_blank(value: Column) -> Column:
@@ -41,19 +39,19 @@ def is_blank(value: Column) -> Column:
         json_codec.payload_text(value).rlike(r"^[ \t\r\n]*$"), F.lit(False))
 
 
-def _string_holds_structure(text: Column, d: json_codec.Decoded) -> Column:
+def _string_holds_structure(p: json_codec.Parsed) -> Column:
     """True when some string field of the object holds an object or an array.
 
     Checked only when a string field's text starts like one, with a
     variant parse that tells structures from strings that merely look like them.
     """
-    string_fields = [f.name for f in d.schema.fields if isinstance(f.dataType, T.StringType)]
+    string_fields = [f.name for f in p.schema.fields if isinstance(f.dataType, T.StringType)]
     if not string_fields:
         return F.lit(False)
     looks = F.lit(False)
     for name in string_fields:
-        looks = looks | F.coalesce(d.loose[name].rlike(r"^[\[{]"), F.lit(False))
-    v = F.try_parse_json(text)
+        looks = looks | F.coalesce(F.col(p.loose)[name].rlike(r"^[\[{]"), F.lit(False))
+    v = F.try_parse_json(F.col(p.text))
     holds = F.lit(False)
     for name in string_fields:
         path = f"$['{name}']"
@@ -62,21 +60,19 @@ def _string_holds_structure(text: Column, d: json_codec.Decoded) -> Column:
     return F.when(looks, F.coalesce(holds, F.lit(False))).otherwise(F.lit(False))
 
 
-def payload_problem(value: Column, schema: T.StructType) -> Column:
-    """Why a payload does not decode cleanly under ``schema``, or null when it does.
+def payload_problem(value: Column, p: json_codec.Parsed) -> Column:
+    """Why a payload does not decode cleanly under its schema, or null when it does.
 
-    The first that holds of: ``null``; ``empty`` (zero bytes or white space);
-    ``not_json`` (not one JSON object, or not UTF-8); ``type_mismatch`` (a
-    double field holding a non-number, a boolean field a non-boolean, or a
-    string field an object or array). JSON null, missing and extra keys are
-    not problems.
+    ``p`` names the parse columns added by :meth:`Parsed.add`. The first that
+    holds of: ``null``; ``empty`` (zero bytes or white space); ``not_json``
+    (not one JSON object, or not UTF-8); ``type_mismatch`` (a double field
+    holding a non-number, a boolean field a non-boolean, or a string field an
+    object or array). JSON null, missing and extra keys are not problems.
     """
-    text = json_codec.payload_text(value)
-    d = json_codec.Decoded(text, schema)
     return (F.when(value.isNull(), F.lit("null"))
             .when(is_blank(value), F.lit("empty"))
-            .when(text.isNull() | ~d.is_json_object, F.lit("not_json"))
-            .when(d.has_type_mismatch() | _string_holds_structure(text, d), F.lit("type_mismatch")))
+            .when(F.col(p.text).isNull() | ~p.is_json_object(), F.lit("not_json"))
+            .when(p.has_type_mismatch() | _string_holds_structure(p), F.lit("type_mismatch")))
 
 
 def quarantine(envelope: DataFrame,
@@ -85,28 +81,29 @@ def quarantine(envelope: DataFrame,
     return quarantined(triage(envelope, topic_schemas))
 
 
-def clean_messages(envelope: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
-    """Messages on ``topic`` whose payload decodes cleanly."""
-    return route(envelope, topic).where(payload_problem(F.col("value"), schema).isNull())
-
-
 def triage(envelope: DataFrame,
            topic_schemas: Mapping[str, T.StructType] = schemas.TOPIC_SCHEMAS) -> DataFrame:
     """Messages on the known topics with their ``problem`` (null when clean) and,
     for clean ones, the decoded row in a column ``_row_<topic>``.
 
-    One projection parses each payload; the quarantine table and the landed
-    tables are then filters of this one frame.
+    Each payload is parsed once, with its own topic's schema; the quarantine
+    table and the landed tables are then filters of this one frame.
     """
+    df = envelope.where(F.col("topic").isin(list(topic_schemas)))
+    parsed = {}
+    for i, (topic, schema) in enumerate(topic_schemas.items()):
+        p = json_codec.Parsed(schema, name=f"_json{i}")
+        on_topic = F.col("topic") == F.lit(topic)
+        df = p.add(df, F.when(on_topic, F.col("value")))
+        parsed[topic] = p
     problem = F.lit(None).cast("string")
-    for topic, schema in reversed(list(topic_schemas.items())):
-        problem = F.when(F.col("topic") == topic, payload_problem(F.col("value"), schema)) \
+    for topic, p in reversed(list(parsed.items())):
+        problem = F.when(F.col("topic") == topic, payload_problem(F.col("value"), p)) \
             .otherwise(problem)
-    rows = {f"_row_{topic}": F.when(F.col("topic") == topic, json_codec.decode("value", schema))
-            for topic, schema in topic_schemas.items()}
-    return (envelope.where(F.col("topic").isin(list(topic_schemas)))
-            .withColumn("problem", problem)
-            .withColumns(rows))
+    rows = {f"_row_{topic}": F.when(F.col("topic") == topic, p.struct())
+            for topic, p in parsed.items()}
+    extra = [c for p in parsed.values() for c in p.columns()]
+    return df.withColumn("problem", problem).withColumns(rows).drop(*extra)
 
 
 def quarantined(triaged: DataFrame) -> DataFrame:
@@ -130,13 +127,11 @@ def unknown_topics(envelope: DataFrame, known: tuple[str, ...] = KNOWN_TOPICS) -
 def topic_counts(envelope: DataFrame) -> DataFrame:
     """Per topic: messages, null, empty and non-JSON payloads, distinct payloads, write span."""
     value = F.col("value")
-    text = json_codec.payload_text(value)
-    probe = F.from_json(text, T.StructType([T.StructField(json_codec.CORRUPT, T.StringType())]),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": json_codec.CORRUPT})
+    p = json_codec.Parsed(T.StructType([]), name="_probe")
+    probed = p.add(envelope, value)
     blank = is_blank(value)
-    not_json = value.isNotNull() & ~blank & (text.isNull() | probe.isNull()
-                                             | probe[json_codec.CORRUPT].isNotNull())
-    return (envelope.groupBy("topic")
+    not_json = value.isNotNull() & ~blank & (F.col(p.text).isNull() | ~p.is_json_object())
+    return (probed.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(value.isNull(), 1)).alias("null_values"),
                  F.count(F.when(value.isNotNull() & blank, 1)).alias("empty_values"),
@@ -170,11 +165,11 @@ def utc_wallclock(spark: SparkSession, ts: Column) -> Column:
 def lateness(spark: SparkSession, envelope: DataFrame,
              topic: str = schemas.TRANSACTIONS_TOPIC) -> DataFrame:
     """How long after its event time each transaction message was written, in seconds."""
-    msg = route(envelope, topic).select(
-        "partition", "offset", F.col("timestamp").alias("_written_at"),
-        json_codec.decode("value", schemas.TRANSACTION).alias("_d"))
-    return (msg.select("partition", "offset", F.col("_d.transaction_id").alias("transaction_id"),
-                       parse_wallclock(F.col("_d.timestamp")).alias("event_time"),
+    msg = json_codec.decode_frame(
+        route(envelope, topic).withColumnRenamed("timestamp", "_written_at"), "value",
+        schemas.TRANSACTION, keep=("partition", "offset", "_written_at"))
+    return (msg.select("partition", "offset", "transaction_id",
+                       parse_wallclock(F.col("timestamp")).alias("event_time"),
                        utc_wallclock(spark, F.col("_written_at")).alias("written"))
             .where(F.col("event_time").isNotNull())
             .withColumn("lateness_seconds",
