@@ -15,3 +15,8 @@ def one_line(c: Column | str, separator: str = ", ") -> Column:
     nothing else changes.
     """
     return F.regexp_replace(as_col(c), r"\r?\n", separator)
+
+
+def join_labels(labels: Column | str, separator: str = ", ") -> Column:
+    """Labels of an array joined by ``separator``; an empty array gives ``""``."""
+    return F.coalesce(F.array_join(as_col(labels), separator), F.lit(""))
