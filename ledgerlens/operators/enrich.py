@@ -16,6 +16,7 @@ customer owning it) are split across tasks by the skew-join rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.schemas import WIDE_COLUMNS
 
@@ -36,3 +37,32 @@ def denormalize(transactions: DataFrame, accounts: DataFrame, customers: DataFra
     joined = (txn.join(acct, on="account_id", how="inner")
                  .join(cust, on="customer_id", how="inner"))
     return joined.select(*WIDE_COLUMNS)
+
+
+def join_multiplicity(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per account id, how many wide rows one transaction on it yields.
+
+    That is the number of (account row, customer row) pairs the two joins
+    match for the id. Computed from the dimension tables alone, so a
+    table-wide statistic of the wide rows (a count, a percentile) can be
+    taken over the transactions weighted by it, without building the wide
+    table.
+    """
+    per_customer = (customers.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customer_rows")))
+    return (accounts.where(F.col("account_id").isNotNull())
+            .join(per_customer, "customer_id")
+            .groupBy("account_id").agg(F.sum("_customer_rows").alias("copies")))
+
+
+def wide_amounts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The multiset of wide-table amounts as ``(amount, copies)`` rows.
+
+    Transactions are joined to the per-account multiplicity and aggregated by
+    amount, so repeated amounts (and a busy account's many rows) collapse
+    into one row each before any shuffle.
+    """
+    weighted = (transactions.select("account_id", "amount")
+                .join(join_multiplicity(accounts, customers), "account_id"))
+    return (weighted.groupBy("amount")
+            .agg(F.sum("copies").alias("copies")))

@@ -119,23 +119,31 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
                     by: Sequence[str] = (), buckets: int = 4096,
                     collect_limit: int = 20_000, max_groups: int = 100_000,
                     max_passes: int = 64, max_inline_probes: int = 64,
-                    max_first_pass_rows: int = 2_000_000) -> QuantileResult:
+                    max_first_pass_rows: int = 2_000_000,
+                    weight: str | None = None) -> QuantileResult:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns counts of non-null, non-NaN values and the quantiles for every
     group that has at least one row (null for a group whose values are all
     missing). The number of groups is checked against ``max_groups``, since
-    per-group results travel to the driver.
+    per-group results travel to the driver. ``weight`` names a column of
+    non-negative whole counts: each row then stands for that many copies of
+    its value, so a pre-aggregated ``(value, copies)`` table gives the same
+    result as the expanded one.
     """
     value_col = F.col(value) if isinstance(value, str) else value
     grouped = bool(by)
     keys = [F.col(b).alias(f"_g{i}") for i, b in enumerate(by)] or [F.lit(0).alias("_g0")]
     key_names = [f"_g{i}" for i in range(max(len(by), 1))]
-    base = df.select(*keys, value_col.cast("double").alias("_v"))
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    base = df.select(*keys, value_col.cast("double").alias("_v"), w.alias("_w"))
+    if weight:
+        base = base.where(F.col("_w") > 0)
     valid = valid_number(F.col("_v"))
+    copies = F.sum("_w")
 
     first = (base.groupBy(*key_names, F.when(valid, _log_bucket(F.col("_v"))).alias("_k"))
-             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
+             .agg(copies.alias("_c"), F.min("_v").alias("_mn"),
                   F.max("_v").alias("_mx"))
              .limit(max_first_pass_rows + 1).collect())
     if len(first) > max_first_pass_rows:
@@ -197,7 +205,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
             F.lit(buckets - 1)).cast("double")
         sort_key = F.when(F.col("_exact") | (half_width == 0), F.col("_v")).otherwise(bucket)
         hist = (inside.groupBy("_pid", sort_key.alias("_k"))
-                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
+                .agg(copies.alias("_c"), F.min("_v").alias("_mn"),
                      F.max("_v").alias("_mx"))
                 .collect())
         per_probe: dict[int, list] = {}
@@ -229,9 +237,10 @@ def exact_quantile(df: DataFrame, value: str | Column, q: float) -> float | None
     return next(iter(res.values.values()))[0]
 
 
-def exact_quantile_count(df: DataFrame, value: str | Column, q: float) -> tuple[float | None, int]:
+def exact_quantile_count(df: DataFrame, value: str | Column, q: float,
+                         weight: str | None = None) -> tuple[float | None, int]:
     """One exact quantile and the number of values it was taken over."""
-    res = exact_quantiles(df, value, [q])
+    res = exact_quantiles(df, value, [q], weight=weight)
     if not res.values:
         return None, 0
     group = next(iter(res.values))

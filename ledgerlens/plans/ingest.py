@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.operators import rules as R
-from ledgerlens.operators.enrich import denormalize
 from ledgerlens.plans import screening
 from ledgerlens.session import run_folder
+from ledgerlens.sources.landed import LandedTables
 from ledgerlens.sources.topics import stream_envelope_files
 from ledgerlens.streaming import ingest
 from ledgerlens.streaming.screening import flag_stream
@@ -109,8 +109,9 @@ def screen_from_topics_end_to_end(spark: SparkSession, folder: str) -> DataFrame
     """From raw topic messages to flagged transactions: land, join, screen."""
     out = run_folder(spark, "end-to-end")
     tables = fan_out(spark, folder, out)
-    wide = denormalize(tables["transactions"], tables["accounts"], tables["customers"])
-    inp = screening.prepare(spark, folder, "end-to-end-screen", wide=wide)
+    landed = LandedTables(customers=tables["customers"], accounts=tables["accounts"],
+                          transactions=tables["transactions"])
+    inp = screening.prepare(spark, folder, "end-to-end-screen", tables=landed)
     flagged = screening.flag_wide(inp)
     flagged.write.mode("overwrite").parquet(f"{out}/flagged")
     return spark.read.parquet(f"{out}/flagged")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ledgerlens import schemas
 from ledgerlens.operators import labelling, sampling, summaries
 from ledgerlens.plans import screening
-from ledgerlens.session import run_folder
+from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources.landed import read_landed
 
 RATE = labelling.DEFAULT_RATE
@@ -57,7 +57,9 @@ def labelled_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_rules_on_injected(spark: SparkSession, folder: str) -> DataFrame:
     """Per injected anomaly kind, how many labelled wide rows each rule catches."""
-    inp = screening.prepare(spark, folder, "backtest", wide=labelled_wide(spark, folder))
+    out = run_folder(spark, "backtest")
+    wide = materialize(labelled_wide(spark, folder), f"{out}/labelled_wide")
+    inp = screening.prepare(spark, folder, "backtest", wide=wide)
     return summaries.rule_recall(inp.wide, inp.rules())
 
 

@@ -52,7 +52,8 @@ def recomputed_wide(spark: SparkSession, folder: str) -> DataFrame:
 def screen_with_recomputed_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The six rules over the wide table, reading recomputed balances."""
     inp = screening.prepare(spark, folder, "screen-recomputed",
-                            wide=recomputed_wide(spark, folder))
+                            wide=recomputed_wide(spark, folder),
+                            tables=read_landed(spark, folder))
     return R.screen(inp.wide, inp.rules()).select(*schemas.FLAGGED.fieldNames())
 
 

@@ -1,10 +1,17 @@
 """Screening jobs: from the landed tables to flagged transactions.
 
-The plan of the main job is: scan the three landed tables, join them into the
-wide table and write it once as Parquet; take the exact 95th percentile of
-``amount`` over it (a few single-column scans); then apply the six rules,
-keep the rows where any fires, explain each, and export the result. Every
-step after the write reads only the columns it needs.
+The plan of the main job is: take the exact 95th percentile of ``amount``
+over all wide rows, then join the landed tables into the wide table, apply
+the six rules, keep the rows where any fires, explain each, and export the
+result.
+
+The percentile needs no wide table: a wide row's amount is its transaction's
+amount, repeated once per (account row, customer row) pair the joins match.
+That multiplicity comes from the dimension tables, so the transactions are
+joined to it on the account id, aggregated into ``(amount, copies)`` rows and
+written; the exact selection then runs over that small table. The wide
+table itself stays a lazy plan, and each report reads only the columns it
+needs.
 """
 
 from __future__ import annotations
@@ -17,11 +24,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import rules as R
-from ledgerlens.operators.enrich import denormalize
+from ledgerlens.operators.enrich import denormalize, wide_amounts
 from ledgerlens.operators.quantiles import exact_quantile_count, valid_number
 from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources.csv_io import read_csv, write_csv
-from ledgerlens.sources.landed import read_landed
+from ledgerlens.sources.landed import LandedTables, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +41,7 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class ScreeningInput:
-    """A written wide table and the high-amount threshold over all its rows."""
+    """The wide rows to screen and the high-amount threshold over all of them."""
 
     wide: DataFrame
     threshold: float | None
@@ -46,13 +53,28 @@ class ScreeningInput:
 
 
 def prepare(spark: SparkSession, folder: str, label: str = "screen",
-            wide: DataFrame | None = None) -> ScreeningInput:
-    """Write the wide table under a fresh run folder and compute the threshold."""
+            wide: DataFrame | None = None,
+            tables: LandedTables | None = None) -> ScreeningInput:
+    """The wide rows and the threshold over all their amounts.
+
+    Without ``wide``, the wide rows are the join of the landed tables (or of
+    ``tables``), and the threshold comes from the weighted amounts. With
+    ``wide`` (rows read back from an export, or with rewritten values), the
+    threshold is taken over its own amounts, unless ``tables`` says the
+    amounts are those of the landed join.
+    """
     out = run_folder(spark, label)
-    source = wide if wide is not None else wide_table(spark, folder)
-    written = materialize(source, f"{out}/wide")
-    threshold, n = exact_quantile_count(written, "amount", R.HIGH_AMOUNT_QUANTILE)
-    return ScreeningInput(written, threshold, n, out)
+    if wide is None or tables is not None:
+        t = tables or read_landed(spark, folder)
+        if wide is None:
+            wide = denormalize(t.transactions, t.accounts, t.customers)
+        amounts = materialize(wide_amounts(t.transactions, t.accounts, t.customers),
+                              f"{out}/amounts")
+        threshold, n = exact_quantile_count(amounts, "amount", R.HIGH_AMOUNT_QUANTILE,
+                                            weight="copies")
+    else:
+        threshold, n = exact_quantile_count(wide, "amount", R.HIGH_AMOUNT_QUANTILE)
+    return ScreeningInput(wide, threshold, n, out)
 
 
 def flag_wide(inp: ScreeningInput) -> DataFrame:
@@ -71,7 +93,9 @@ def denormalize_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def amount_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The exact 95th percentile of ``amount`` over all wide rows, with the count."""
     inp = prepare(spark, folder, "threshold")
-    return (inp.wide.agg(F.count(F.when(valid_number(F.col("amount")), 1)).alias("amounts"))
+    amounts = spark.read.parquet(f"{inp.folder}/amounts")
+    return (amounts.agg(F.coalesce(F.sum(F.when(valid_number(F.col("amount")), F.col("copies"))),
+                                   F.lit(0)).cast("bigint").alias("amounts"))
             .select(F.lit(inp.threshold).cast("double").alias("threshold"), "amounts"))
 
 
@@ -90,7 +114,7 @@ def flag_from_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "flag-csv")
     write_csv(wide_table(spark, folder), f"{out}/wide_csv", mode="overwrite")
     from_csv = read_csv(spark, f"{out}/wide_csv", schemas.WIDE)
-    inp = prepare(spark, folder, "flag-csv", wide=from_csv)
+    inp = prepare(spark, folder, "flag-csv", wide=materialize(from_csv, f"{out}/wide"))
     flagged = materialize(flag_wide(inp), f"{inp.folder}/flagged")
     write_csv(flagged, f"{inp.folder}/flagged_csv", mode="overwrite")
     return flagged

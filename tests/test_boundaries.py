@@ -155,3 +155,24 @@ def test_no_unpartitioned_window_over_transactions(spark, sf001):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(account_id" in line, line
+
+
+def test_weighted_quantile_equals_expanded(spark):
+    # made-up (value, copies) pairs, including a value repeated many times
+    pairs = [(5.0, 1), (1.0, 3), (7.5, 1000), (2.25, 2), (float("nan"), 4), (None, 2), (9.0, 0)]
+    weighted = spark.createDataFrame(pairs, "amount double, copies bigint")
+    expanded = spark.createDataFrame([(v,) for v, c in pairs for _ in range(c)], "amount double")
+    qs = [0.0, 0.1, 0.5, 0.95, 0.999, 1.0]
+    a = exact_quantiles(weighted, "amount", qs, weight="copies")
+    b = exact_quantiles(expanded, "amount", qs)
+    assert a.counts == b.counts and a.values == b.values
+
+
+def test_wide_amounts_match_the_join(spark, sf01):
+    from ledgerlens.operators.enrich import denormalize, wide_amounts
+    from ledgerlens.sources.landed import read_landed
+    t = read_landed(spark, sf01)
+    direct = (denormalize(t.transactions, t.accounts, t.customers)
+              .groupBy("amount").agg(F.count(F.lit(1)).alias("copies")))
+    weighted = wide_amounts(t.transactions, t.accounts, t.customers)
+    assert direct.exceptAll(weighted).count() == 0 and weighted.exceptAll(direct).count() == 0
