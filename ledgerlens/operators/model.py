@@ -94,9 +94,17 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("score", vector_to_array("probability")[1])
 
 
-def train_and_score(wide: DataFrame, seed: int | str = 42) -> DataFrame:
-    """Fit on the training split and score every held-out row."""
+def feature_table(wide: DataFrame, seed: int | str = 42) -> tuple[DataFrame, list[str]]:
+    """The narrow table the model reads: id, label, split and feature columns."""
     with_features, names = features(wide)
-    marked = with_features.withColumn("_held_out", held_out(seed))
-    model = fit(marked.where(~F.col("_held_out")), names)
-    return score(model, marked.where(F.col("_held_out"))).select("transaction_id", "score")
+    return (with_features.select("transaction_id", "is_fraud", held_out(seed).alias("_held_out"),
+                                 *names), names)
+
+
+def train_and_score(table: DataFrame, names: list[str]) -> DataFrame:
+    """Fit on the training split of a feature table and score every held-out row.
+
+    ``table`` is best a written table: fitting reads it several times.
+    """
+    model = fit(table.where(~F.col("_held_out")), names)
+    return score(model, table.where(F.col("_held_out"))).select("transaction_id", "score")
