@@ -254,3 +254,21 @@ def first_overdraft(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
                            F.col("seq")).alias("_f")))
     return first.select("account_id", "balance", "_f.transaction_id", "_f.timestamp",
                         "_f.closing_balance", F.col("_f.seq").alias("rows_before"))
+
+
+def reconciliation_by_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per (account_id, balance) run: rows, rows whose reported balances disagree
+    with the recomputed ones, and the largest closing-balance gap.
+
+    The gap is taken over rows where both closing balances are numbers.
+    """
+    runs = balance_runs(transactions, accounts)
+    bad = (_differs(F.col("reported_opening"), F.col("opening_balance"))
+           | _differs(F.col("reported_closing"), F.col("closing_balance")))
+    both = (F.col("reported_closing").isNotNull() & ~F.isnan("reported_closing")
+            & F.col("closing_balance").isNotNull())
+    gap = F.when(both, F.abs(F.col("reported_closing") - F.col("closing_balance")))
+    return (runs.groupBy("account_id", "balance")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(bad, 1)).alias("mismatched_rows"),
+                 F.max(gap).alias("max_closing_gap")))

@@ -164,3 +164,22 @@ def flag_rate_by(wide: DataFrame, rules: Sequence[Rule], by: str = "account_type
             .agg(F.count(F.lit(1)).alias("rows"),
                  _count_true(flagged_marker(rules)).alias("flagged"),
                  _count_true(F.col("is_fraud")).alias("labelled")))
+
+
+def rule_precision(wide: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule: the rows it fires on, the labelled rows among them, and their share.
+
+    ``precision`` is labelled over fired, null when the rule fires on no row.
+    Together with :func:`rule_recall` this measures the rules against the
+    injected labels. One pass sums two indicators per rule.
+    """
+    label = F.coalesce(F.col("is_fraud"), F.lit(False))
+    sums = wide.agg(*[c for r in rules for c in (
+        _count_true(r.flag()).alias(f"_f{r.number}"),
+        _count_true(r.flag() & label).alias(f"_l{r.number}"))])
+    entries = [F.struct(F.lit(r.number).alias("rule"), F.lit(r.message).alias("message"),
+                        F.col(f"_f{r.number}").alias("fired"),
+                        F.col(f"_l{r.number}").alias("labelled")) for r in rules]
+    return (sums.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+            .withColumn("precision", F.when(F.col("fired") > 0,
+                                            F.col("labelled") / F.col("fired"))))

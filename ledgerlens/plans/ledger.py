@@ -41,6 +41,12 @@ def overdrawn_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.first_overdraft(t.transactions, t.accounts)
 
 
+def reconciliation_summary_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account run: rows, rows disagreeing with the recomputed balances, largest gap."""
+    t = read_landed(spark, folder)
+    return ledger.reconciliation_by_account(t.transactions, t.accounts)
+
+
 def recomputed_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table with recomputed instead of reported balances."""
     t = read_landed(spark, folder)
@@ -196,3 +202,22 @@ FROM f WHERE f1 OR f2 OR f3 OR f4 OR f5 OR f6
 """
 
 
+
+RECONCILIATION_BY_ACCOUNT_SQL = f"""
+WITH r AS ({BALANCE_RUNS_SQL}),
+d AS (SELECT *,
+  CASE WHEN opening_balance IS NULL AND re_opening IS NULL THEN false
+       WHEN opening_balance IS NULL OR re_opening IS NULL THEN true
+       WHEN isnan(opening_balance) THEN true
+       ELSE abs(opening_balance - re_opening) > 0.005 END
+  OR CASE WHEN closing_balance IS NULL AND re_closing IS NULL THEN false
+       WHEN closing_balance IS NULL OR re_closing IS NULL THEN true
+       WHEN isnan(closing_balance) THEN true
+       ELSE abs(closing_balance - re_closing) > 0.005 END AS bad,
+  CASE WHEN closing_balance IS NOT NULL AND NOT isnan(closing_balance) AND re_closing IS NOT NULL
+       THEN abs(closing_balance - re_closing) END AS gap
+  FROM r)
+SELECT account_id, acct_balance AS balance, count(*) AS rows,
+       count(*) FILTER (WHERE bad) AS mismatched_rows, max(gap) AS max_closing_gap
+FROM d GROUP BY account_id, acct_balance
+"""

@@ -88,6 +88,12 @@ def flag_rate_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.flag_rate_by(inp.wide, inp.rules())
 
 
+def rule_precision_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, the rows it fires on and how many of them carry the fraud label."""
+    inp = screening.prepare(spark, folder, "precision")
+    return summaries.rule_precision(inp.wide, inp.rules())
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The run's totals: landed and labelled transactions, wide and flagged rows, threshold."""
     t = read_landed(spark, folder)
@@ -277,3 +283,20 @@ SELECT transaction_type, count(*) FILTER (WHERE NOT isnan(amount)) AS amounts,
        quantile_cont(amount, 0.99) FILTER (WHERE NOT isnan(amount)) AS p99
 FROM bank_transactions GROUP BY transaction_type
 """
+
+RULE_PRECISION_SQL = f"""
+WITH r AS ({screening.RULE_FLAGS_SQL}),
+l AS (SELECT unnest([1, 2, 3, 4, 5, 6]) AS rule,
+             unnest([f1, f2, f3, f4, f5, f6]) AS fired,
+             coalesce(is_fraud, false) AS labelled FROM r),
+m AS (SELECT * FROM (VALUES (1, 'Closing balance < ₹1000'), (2, 'Blacklisted merchant'),
+  (3, 'Blacklisted location'), (4, 'High transaction amount (>95th percentile)'),
+  (5, 'Foreign + High-risk country'), (6, 'Unusual withdrawal on credit account')) v(rule, message))
+SELECT m.rule::INTEGER AS rule, m.message,
+       count(*) FILTER (WHERE fired) AS fired,
+       count(*) FILTER (WHERE fired AND labelled) AS labelled,
+       CASE WHEN count(*) FILTER (WHERE fired) > 0
+            THEN (count(*) FILTER (WHERE fired AND labelled))::DOUBLE
+                 / count(*) FILTER (WHERE fired) END AS precision
+FROM m LEFT JOIN l ON l.rule = m.rule GROUP BY 1, 2
+"""

@@ -10,6 +10,7 @@ CASES = [
     (L.latest_balance_per_account, L.LATEST_BALANCES_SQL),
     (L.overdrawn_accounts, L.FIRST_OVERDRAFTS_SQL),
     (L.screen_with_recomputed_balances, L.RECOMPUTED_FLAGGED_SQL),
+    (L.reconciliation_summary_by_account, L.RECONCILIATION_BY_ACCOUNT_SQL),
 ]
 
 

@@ -66,6 +66,9 @@ CASES = {
     "csv": (exports.csv_round_trip, screening.WIDE_ROWS_SQL),
     "sample": (labelling.exact_sample, labelling.SAMPLE_SQL),
     "kinds": (labelling.anomaly_kind_counts, labelling.KIND_COUNTS_SQL),
+    "precision": (reports.rule_precision_by_rule, reports.RULE_PRECISION_SQL),
+    "reconcile_by_account": (ledger.reconciliation_summary_by_account,
+                             ledger.RECONCILIATION_BY_ACCOUNT_SQL),
 }
 
 

@@ -20,6 +20,7 @@ CASES = [
     (P.flag_rate_by_account_type, P.FLAG_RATE_BY_ACCOUNT_TYPE_SQL),
     (P.run_summary, P.RUN_TOTALS_SQL),
     (P.amount_percentiles_by_type, P.AMOUNT_PERCENTILES_BY_TYPE_SQL),
+    (P.rule_precision_by_rule, P.RULE_PRECISION_SQL),
 ]
 
 
