@@ -53,10 +53,18 @@ FLAG_COLUMNS = {
 
 @dataclass(frozen=True)
 class Rule:
+    """One screening rule.
+
+    ``predicate`` is the exact rule; ``prefilter`` a plain comparison that
+    holds whenever the rule does, written so Spark can push it into the
+    Parquet scan and skip row groups before the exact rule is evaluated.
+    """
+
     number: int
     name: str
     message: str
     predicate: Column
+    prefilter: Column
 
     def flag(self) -> Column:
         """The predicate with a missing operand read as false."""
@@ -77,17 +85,21 @@ def default_rules(threshold: float | None, account_type: str = "account_type_txn
     amount = amount_or_null(F.col("amount"))
     closing = amount_or_null(F.col("closing_balance"))
     limit = F.lit(threshold).cast("double")
+    merchant = F.col("merchant").isin(list(merchants))
+    location = F.col("location").isin(list(locations))
+    foreign = (F.col("is_foreign") == F.lit(True)) & (F.col("is_high_risk_country") == F.lit(True))
+    credit = ((F.col(account_type) == F.lit("credit"))
+              & F.col("transaction_type").isin(list(CREDIT_WITHDRAWAL_TYPES)))
     return [
-        Rule(1, FLAG_COLUMNS[1], MESSAGES[1], closing < F.lit(low_balance)),
-        Rule(2, FLAG_COLUMNS[2], MESSAGES[2], F.col("merchant").isin(list(merchants))),
-        Rule(3, FLAG_COLUMNS[3], MESSAGES[3], F.col("location").isin(list(locations))),
-        Rule(4, FLAG_COLUMNS[4], MESSAGES[4], amount > limit),
-        Rule(5, FLAG_COLUMNS[5], MESSAGES[5],
-             F.col("is_foreign") & F.col("is_high_risk_country")),
-        Rule(6, FLAG_COLUMNS[6], MESSAGES[6],
-             (F.col(account_type) == F.lit("credit"))
-             & F.col("transaction_type").isin(list(CREDIT_WITHDRAWAL_TYPES))
-             & (amount > F.lit(credit_limit))),
+        Rule(1, FLAG_COLUMNS[1], MESSAGES[1], closing < F.lit(low_balance),
+             F.col("closing_balance") < F.lit(low_balance)),
+        Rule(2, FLAG_COLUMNS[2], MESSAGES[2], merchant, merchant),
+        Rule(3, FLAG_COLUMNS[3], MESSAGES[3], location, location),
+        Rule(4, FLAG_COLUMNS[4], MESSAGES[4], amount > limit,
+             F.col("amount") > limit if threshold is not None else F.lit(False)),
+        Rule(5, FLAG_COLUMNS[5], MESSAGES[5], foreign, foreign),
+        Rule(6, FLAG_COLUMNS[6], MESSAGES[6], credit & (amount > F.lit(credit_limit)),
+             credit & (F.col("amount") > F.lit(credit_limit))),
     ]
 
 
@@ -108,9 +120,19 @@ def reason(rules: Sequence[Rule]) -> Column:
     return F.concat_ws("; ", *[F.when(F.col(r.name), F.lit(r.message)) for r in rules])
 
 
+def any_prefilter(rules: Sequence[Rule]) -> Column:
+    out = F.lit(False)
+    for r in rules:
+        out = out | r.prefilter
+    return out
+
+
 def screen(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows on which any rule fires, with a ``reason``; the flag columns dropped."""
-    flagged = with_flags(df, rules)
+    """Rows on which any rule fires, with a ``reason``; the flag columns dropped.
+
+    The rules' plain conditions are applied first, so they reach the scan.
+    """
+    flagged = with_flags(df.where(any_prefilter(rules)), rules)
     names = [r.name for r in rules]
     return (flagged.where(any_flag(rules))
             .withColumn("reason", reason(rules))

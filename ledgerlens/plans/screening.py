@@ -128,7 +128,7 @@ def _rule_listing(spark: SparkSession, folder: str, number: int, columns: list[s
     else:
         wide, threshold = wide_table(spark, folder), None
     rule = R.default_rules(threshold)[number - 1]
-    out = wide.where(rule.flag())
+    out = wide.where(rule.prefilter).where(rule.flag())
     cols = ["transaction_id", "account_id", "customer_id"] + columns
     if with_threshold:
         out = out.withColumn("threshold", F.lit(threshold).cast("double"))
