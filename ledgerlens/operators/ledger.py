@@ -19,8 +19,8 @@ starting balance makes both balances null.
 
 **Scale.** A running sum is a window ordered within an account, and one
 account may hold a large share of all rows. A single window partitioned by
-account would hand that account to one task, so the sum is computed in two
-levels instead:
+account would hand that account to one task, so accounts with more than a
+bound of rows (found by a partial count) are summed in two levels instead:
 
 1. rows are cut into chunks that respect the order: a fixed span of event
    time, and for rows without a time a prefix of the transaction id;
@@ -106,17 +106,39 @@ def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
     }
 
 
+HOT_RUN_ROWS = 1_000_000
+
+
 def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
-            id_prefix: int = 2) -> DataFrame:
+            id_prefix: int = 2, hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
     """Running sums of ``_delta`` within each run, in event-time order.
 
     ``rows`` carries the run key columns, ``_t``, ``_delta``, ``transaction_id``
     and ``amount`` (see :func:`prepare_transactions`). Adds ``_rel`` (the sum
     of changes up to and including the row, in cents) and ``seq`` (the row's
-    zero-based position in its run), using the two-level prefix sum described
-    in the module notes: chunk totals come from a partial aggregation, their
-    offsets from a small window, and the row-level window runs per chunk.
+    zero-based position in its run).
+
+    A partial count per run finds the hot runs, those with more than
+    ``hot_rows`` rows; there are at most ``n / hot_rows`` of them, so their
+    keys are broadcast. Other runs take one window each. Hot runs take the
+    two-level prefix sum of the module notes, spread over their chunks.
     """
+    per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"))
+    hot_keys = (per_run.where(F.col("_run_rows") > F.lit(hot_rows))
+                .select(*run_keys, F.lit(True).alias("_hot")))
+    marked = rows.join(F.broadcast(hot_keys), run_keys, "left")
+    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
+    hot = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+
+    whole = (Window.partitionBy(*run_keys).orderBy(*order_columns())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cold_ran = cold.withColumns({"_rel": F.sum("_delta").over(whole),
+                                 "seq": (F.row_number().over(whole) - 1).cast("bigint")})
+    return cold_ran.unionByName(_chunked_running(hot, run_keys, chunk_minutes, id_prefix))
+
+
+def _chunked_running(rows: DataFrame, run_keys: list[str], chunk_minutes: int,
+                     id_prefix: int) -> DataFrame:
     chunked = rows.withColumns(_chunks(chunk_minutes, id_prefix))
     totals = (chunked.groupBy(*run_keys, *_CHUNK)
               .agg(F.sum("_delta").alias("_chunk_delta"), F.count(F.lit(1)).alias("_chunk_rows")))
@@ -134,7 +156,7 @@ def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
                          "_rn": F.row_number().over(within)}))
     return ran.withColumns({
         "_rel": F.col("_off") + F.col("_cum"),
-        "seq": F.col("_off_rows") + F.col("_rn") - 1,
+        "seq": (F.col("_off_rows") + F.col("_rn") - 1).cast("bigint"),
     }).drop(*_CHUNK, "_off", "_off_rows", "_cum", "_rn")
 
 
@@ -152,7 +174,8 @@ def with_balances(rows: DataFrame, start: Column) -> DataFrame:
 
 
 def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
-                 chunk_minutes: int = 60, id_prefix: int = 2) -> DataFrame:
+                 chunk_minutes: int = 60, id_prefix: int = 2,
+                 hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
     """Every (transaction row, account row) match with recomputed balances.
 
     Returns the transaction columns (reported balances renamed
@@ -167,7 +190,7 @@ def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool
     and each matching account row then adds its own starting balance.
     """
     txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED), credits_add)
-    ran = running(txn, ["account_id"], chunk_minutes, id_prefix)
+    ran = running(txn, ["account_id"], chunk_minutes, id_prefix, hot_rows)
     matched = ran.join(account_rows(accounts), "account_id").withColumn(
         "_acct", F.explode("_accounts"))
     acct_fields = [c for c in accounts.columns if c != "account_id"]
@@ -198,9 +221,9 @@ def matches_per_account_row(transactions: DataFrame, accounts: DataFrame) -> Dat
 
 
 def running_balances(transactions: DataFrame, accounts: DataFrame,
-                     credits_add: bool = False) -> DataFrame:
+                     credits_add: bool = False, hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
     """One row per match: the transaction with its recomputed balances."""
-    runs = balance_runs(transactions, accounts, credits_add)
+    runs = balance_runs(transactions, accounts, credits_add, hot_rows=hot_rows)
     return runs.select("transaction_id", "account_id",
                        F.col("account_type_acct").alias("account_type"),
                        "timestamp", "amount", "transaction_type",

@@ -116,18 +116,28 @@ def test_balance_example(spark, credits_add, expected):
     assert [(o, c) for _, o, c in got] == [(float(o), float(c)) for o, c in expected]
 
 
-def test_balances_split_across_chunks_match_one_window(spark, sf01):
-    # the two-level sum over hour chunks equals one window per account
+@pytest.mark.parametrize("chunk_minutes", [1, 60, 10**9])
+def test_balances_split_across_chunks_match_one_window(spark, sf01, chunk_minutes):
+    # every account forced onto the two-level path equals one window per account
     from ledgerlens.sources.landed import read_landed
     t = read_landed(spark, sf01)
     txn = ledger.prepare_transactions(t.transactions.withColumnsRenamed(ledger._REPORTED))
-    fine = ledger.running(txn, ["account_id"], chunk_minutes=1)
-    coarse = ledger.running(txn, ["account_id"], chunk_minutes=10**9)
-    a = sorted(fine.select("transaction_id", "seq", "_rel").collect())
-    b = sorted(coarse.select("transaction_id", "seq", "_rel").collect())
+    chunked = ledger.running(txn, ["account_id"], chunk_minutes=chunk_minutes, hot_rows=0)
+    whole = ledger.running(txn, ["account_id"], hot_rows=10**12)
+    a = sorted(chunked.select("transaction_id", "account_id", "seq", "_rel").collect())
+    b = sorted(whole.select("transaction_id", "account_id", "seq", "_rel").collect())
     assert a == b
 
 
+def test_hot_and_cold_accounts_together_match_the_reference(spark, sf01):
+    # a low bound sends the busiest accounts down the chunked path, the rest not
+    from tests.oracle import assert_same
+    from ledgerlens.sources.landed import read_landed
+    t = read_landed(spark, sf01)
+    out = ledger.running_balances(t.transactions, t.accounts, hot_rows=50)
+    assert_same(out, sf01, ledger_jobs.RUNNING_BALANCES_SQL)
+
+
 def test_results_survive_repartitioning(spark, sf01):
     from ledgerlens.operators.enrich import denormalize
     from ledgerlens.sources.landed import read_landed
