@@ -18,7 +18,7 @@ from ledgerlens.plans import screening
 from ledgerlens.session import run_folder
 from ledgerlens.sources.landed import LandedTables
 from ledgerlens.sources.topics import stream_envelope_files
-from ledgerlens.streaming import ingest
+from ledgerlens.streaming import dedup, ingest
 from ledgerlens.streaming.screening import flag_stream
 
 MESSAGES_GLOB = "topic_messages.parquet"
@@ -105,6 +105,15 @@ def stream_flag_fixed_threshold(spark: SparkSession, folder: str,
     return ingest.read_sink(spark, f"{out}/flagged", flagged.schema)
 
 
+def deduplicate_redelivered_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Redelivered copies collapsed to the first copy while the messages stream in."""
+    out = run_folder(spark, "dedup-stream")
+    query = dedup.start_first_copies(message_stream(spark, folder), f"{out}/first_copies",
+                                     f"{out}/first_copies_checkpoint")
+    ingest.await_all(spark, [query])
+    return dedup.read_first_copies(spark, f"{out}/first_copies")
+
+
 def screen_from_topics_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """From raw topic messages to flagged transactions: land, join, screen."""
     out = run_folder(spark, "end-to-end")

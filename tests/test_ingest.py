@@ -8,6 +8,8 @@ from ledgerlens import schemas
 from ledgerlens.plans import ingest as P
 from ledgerlens.sources.topics import stream_envelope_files
 from ledgerlens.streaming import ingest
+from ledgerlens.plans.messages import FIRST_COPIES_SQL
+from ledgerlens.streaming import dedup
 from tests.oracle import assert_same, normalize
 
 CASES = [
@@ -17,6 +19,7 @@ CASES = [
     (P.fan_out_topics_narrow, P.FAN_OUT_NARROW_SQL),
     (P.stream_flag_fixed_threshold, P.STREAM_FLAGGED_SQL),
     (P.screen_from_topics_end_to_end, P.END_TO_END_FLAGGED_SQL),
+    (P.deduplicate_redelivered_messages_stream, FIRST_COPIES_SQL),
 ]
 
 
@@ -64,3 +67,19 @@ def test_failure_in_one_stream_stops_the_others(spark, scratch):
     with pytest.raises(RuntimeError):
         ingest.await_all(spark, [q1, q2], timeout_seconds=120)
     assert not q1.isActive and not q2.isActive
+
+
+def test_stream_collapse_over_several_batches_equals_batch(spark, sf01, scratch):
+    """Messages split into several files and read one file per batch."""
+    from ledgerlens.operators.messages import first_copies
+    src = os.path.join(scratch, "dedup-src")
+    env = spark.read.parquet(os.path.join(sf01, "topic_messages.parquet"))
+    env.repartition(5).write.parquet(src)
+    sink, chk = os.path.join(scratch, "dedup-sink"), os.path.join(scratch, "dedup-chk")
+    q = dedup.start_first_copies(stream_envelope_files(spark, src, max_files_per_trigger=1),
+                                 sink, chk)
+    ingest.await_all(spark, [q])
+    got = dedup.read_first_copies(spark, sink)
+    assert normalize(got.collect()) == normalize(first_copies(env).collect())
+    batches = {r.batch_id for r in spark.read.parquet(sink).select("batch_id").distinct().collect()}
+    assert len(batches) == 5

@@ -81,3 +81,8 @@ def odd():
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_stream_collapse_on_odd_tables(spark, odd):
+    assert_same(ingest.deduplicate_redelivered_messages_stream(spark, odd), odd,
+                messages.FIRST_COPIES_SQL)
