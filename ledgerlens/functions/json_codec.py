@@ -120,10 +120,24 @@ class Parsed:
 
 
 def decode_frame(df: DataFrame, value: str, schema: T.StructType,
-                 keep: tuple[str, ...] = (), binary: bool = True) -> DataFrame:
-    """``keep`` columns of ``df`` followed by ``value`` decoded into the fields of ``schema``."""
+                 keep: tuple[str, ...] = (), binary: bool = True,
+                 corrupt_column: str | None = None) -> DataFrame:
+    """``keep`` columns of ``df`` followed by ``value`` decoded into the fields of ``schema``.
+
+    With ``corrupt_column``, a last column holds the payload's text when it
+    does not decode cleanly (not one JSON object, or a field of the wrong
+    JSON type), and null otherwise; empty and null payloads are not reported.
+    """
     parsed = Parsed(schema)
-    return parsed.add(df, F.col(value), binary).select(*keep, *parsed.fields())
+    cols = [*keep, *parsed.fields()]
+    if corrupt_column:
+        raw = F.col(value)
+        text = payload_display(raw) if binary else raw
+        blank = F.coalesce(text.rlike(r"^[ \t\r\n]*$"), F.lit(True))
+        bad = ~blank & (F.col(parsed.text).isNull() | ~parsed.is_json_object()
+                        | parsed.has_type_mismatch())
+        cols.append(F.when(bad, text).alias(corrupt_column))
+    return parsed.add(df, F.col(value), binary).select(*cols)
 
 
 def decode(value: Column | str, schema: T.StructType) -> Column:

@@ -146,3 +146,25 @@ def test_decoder_edge_cases(spark):
         assert got[i] == (None, None, None), i
     assert got[10] == ("café", "é", None)
     assert got[12] == ("y", None, None)
+
+
+def test_corrupt_column_reports_bad_payloads_only(spark):
+    # made-up payloads, one per decoding case
+    from ledgerlens.functions.json_codec import decode_frame
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("c", T.BooleanType())])
+    cases = [
+        ('{"a":"x","b":1,"c":true,"z":9}', ("x", 1.0, True), False),
+        ('{"a":"x"}', ("x", None, None), False),
+        ('{"a":7,"b":"oops","c":true}', ("7", None, True), True),
+        ('{"a":"x","b":"1.5"}', ("x", None, None), True),
+        ("{broken", (None, None, None), True),
+        ("", (None, None, None), False),
+        (None, (None, None, None), False),
+    ]
+    df = spark.createDataFrame([(c[0],) for c in cases], "v string")
+    out = decode_frame(df, "v", schema, keep=("v",), binary=False, corrupt_column="corrupt").collect()
+    got = {r.v: ((r.a, r.b, r.c), r.corrupt is not None) for r in out}
+    for payload, row, corrupt in cases:
+        assert got[payload] == (row, corrupt), payload
