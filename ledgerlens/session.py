@@ -25,6 +25,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: float, partition_bytes: float = 128 * 2**20,
+               cores: int | None = None) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of landed data.
+
+    The first shuffle of each job is cut into partitions of about
+    ``partition_bytes`` (at least two per core when ``cores`` is given), and
+    adaptive execution coalesces them once it has measured the real sizes.
+    Scans split files into pieces of twice that size.
+    """
+    partitions = max(200, int(input_bytes // partition_bytes) + 1)
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(partition_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(int(2 * partition_bytes)),
+    }
+
+
 def build_session(app_name: str = "ledgerlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, plus ``conf``."""
