@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_conf(input_bytes: float, partition_bytes: float = 128 * 2**20,
+def scale_conf(input_bytes: float, partition_bytes: float = 512 * 2**20,
                cores: int | None = None) -> dict[str, str]:
     """Settings sized for a run over ``input_bytes`` of landed data.
 
