@@ -181,3 +181,28 @@ def test_backtest_counts_are_consistent(spark, sf01):
     by = {r.fraud_reasons: r for r in rows}
     assert by["simulated_blacklisted_merchant"].r2 == by["simulated_blacklisted_merchant"].rows
     assert by["simulated_high_risk_country"].r5 == by["simulated_high_risk_country"].rows
+
+
+def test_sample_cut_inside_a_tie_group(spark):
+    from ledgerlens.operators.sampling import exact_sample
+    # made-up ids: one id repeated many times, so the cut falls among its copies
+    ids = [f"id{i}" for i in range(40)] + ["dup"] * 60
+    df = spark.createDataFrame([(i,) for i in ids], "transaction_id string")
+    for rate in (0.05, 0.3, 0.5, 0.99):
+        out = exact_sample(df, "transaction_id", rate).collect()
+        assert len(out) == int(len(ids) * rate)
+        ranked = sorted((hashlib.md5(f"42:{i}".encode()).hexdigest(), i) for i in ids)
+        assert sorted((r.h, r.transaction_id) for r in out) == ranked[:len(out)]
+
+
+def test_sample_with_forced_prefix_refinement(spark, sf01):
+    from ledgerlens.functions.hashing import seeded_md5
+    from ledgerlens.operators.sampling import _less, kth_boundary
+    from ledgerlens.sources.landed import read_landed
+    from pyspark.sql import functions as F
+    txn = read_landed(spark, sf01).transactions.where(F.col("transaction_id").isNotNull())
+    keyed = txn.select("transaction_id", seeded_md5("transaction_id").alias("h"))
+    b, k, n = kth_boundary(keyed, h="h", key="transaction_id", step=1, collect_limit=3, rate=0.05)
+    assert k == int(n * 0.05)
+    below = keyed.where(_less(F.col("h"), F.col("transaction_id"), b)).count()
+    assert below == b.before and below <= k
