@@ -101,9 +101,11 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     flagged = screening.flag_wide(inp)
     landed = t.transactions.agg(F.count(F.lit(1)).alias("transactions"),
                                 F.count(F.when(F.col("is_fraud"), 1)).alias("labelled_fraud"))
+    amounts = spark.read.parquet(f"{inp.folder}/amounts")
     return landed.select(
         "transactions", "labelled_fraud",
-        inp.wide.agg(F.count(F.lit(1))).scalar().alias("wide_rows"),
+        amounts.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar()
+        .alias("wide_rows"),
         flagged.agg(F.count(F.lit(1))).scalar().alias("flagged_rows"),
         F.lit(inp.threshold).cast("double").alias("threshold"))
 
