@@ -3,10 +3,10 @@
 Features are native expressions over the wide columns (no labels among them):
 the amount and its size relative to the reported opening balance, the
 transaction type, blacklisted merchants and locations, high-risk-country
-locations, the foreign flags and the balances. A logistic regression is
-fitted with Spark ML's distributed optimiser (one aggregation per
-iteration), and the score is the predicted probability of fraud, so equal
-rows always get equal scores.
+locations, the foreign flags and the balances. A random forest is fitted
+with Spark ML, which grows all trees together, one pass over the data per
+tree level; the score is the forest's predicted probability of fraud, and a
+fixed seed makes equal rows get equal scores on every run.
 
 Rows are split by a seeded hash of the transaction id, so the split is
 reproducible and independent of partitioning.
@@ -15,8 +15,8 @@ reproducible and independent of partitioning.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,18 +72,15 @@ def features(wide: DataFrame) -> tuple[DataFrame, list[str]]:
     return wide.withColumns(cols), list(cols)
 
 
-def fit(train: DataFrame, feature_names: list[str], max_iter: int = 30) -> PipelineModel:
-    """Fit the scaler and logistic regression on rows with a known label.
-
-    Spark ML persists the assembled training rows itself while it iterates.
-    """
+def fit(train: DataFrame, feature_names: list[str], trees: int = 60, depth: int = 6,
+        seed: int = 42) -> PipelineModel:
+    """Fit the forest on rows with a known label."""
     labelled = train.where(F.col("is_fraud").isNotNull()).withColumn(
         "label", F.col("is_fraud").cast("double"))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=feature_names, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=1e-4, elasticNetParam=0.0),
+        VectorAssembler(inputCols=feature_names, outputCol="features", handleInvalid="keep"),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
+                               maxDepth=depth, seed=seed),
     ])
     return pipeline.fit(labelled)
 
