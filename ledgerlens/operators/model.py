@@ -72,7 +72,7 @@ def features(wide: DataFrame) -> tuple[DataFrame, list[str]]:
     return wide.withColumns(cols), list(cols)
 
 
-def fit(train: DataFrame, feature_names: list[str], trees: int = 60, depth: int = 6,
+def fit(train: DataFrame, feature_names: list[str], trees: int = 30, depth: int = 6,
         seed: int = 42) -> PipelineModel:
     """Fit the forest on rows with a known label."""
     labelled = train.where(F.col("is_fraud").isNotNull()).withColumn(
