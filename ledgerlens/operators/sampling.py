@@ -116,13 +116,31 @@ def mark_first(df: DataFrame, rate: float, h: str = "_h", key: str = "transactio
     need = k - b.before
     hc, kc = F.col(h), F.col(key)
     rest = df.where(~_equal(hc, kc, b)).withColumn(mark, _less(hc, kc, b))
-    tied_order = Window.partitionBy(h, key).orderBy(F.lit(0))
-    tied = (df.where(_equal(hc, kc, b))
-            .withColumn(mark, F.row_number().over(tied_order) <= F.lit(need))
-            .select(*rest.columns))
+    tied = _first_n(df.where(_equal(hc, kc, b)), need, mark).select(*rest.columns)
     return rest.unionByName(tied)
 
 
+def _first_n(df: DataFrame, n: int, mark: str) -> DataFrame:
+    """``df`` with ``mark`` true on exactly ``n`` of its rows, in no particular order.
+
+    Each row's position is its partition's offset plus its index within the
+    partition; the offsets come from one count per partition, so however
+    many rows there are, no task sees more than its own partition.
+    """
+    _PART_BITS = 33
+    numbered = df.withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_id"), _PART_BITS)
+    local = F.col("_id").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                           .alias("_offset"))
+    return (numbered.withColumn("_part", part)
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(mark, (F.col("_offset") + local) < F.lit(n))
+            .drop("_id", "_part", "_offset"))
+
+
 def exact_sample(df: DataFrame, key: str, rate: float, seed: int | str = 42) -> DataFrame:
     """Exactly ``floor(n * rate)`` rows with a non-null ``key``: ``key`` and ``h``.
 
