@@ -209,14 +209,10 @@ def test_sample_with_forced_prefix_refinement(spark, sf01):
 
 
 def test_tie_cut_marks_exactly_n_rows_across_partitions(spark):
+    from pyspark.sql import functions as F
     from ledgerlens.operators.sampling import _first_n
-    df = spark.range(1000).repartition(7).withColumn("transaction_id", F_lit_dup())
+    df = spark.range(1000).repartition(7).withColumn("transaction_id", F.lit("same"))
     for n in (0, 1, 333, 999, 1000):
         marked = _first_n(df, n, "_marked")
         assert marked.count() == 1000
         assert marked.where("_marked").count() == n
-
-
-def F_lit_dup():
-    from pyspark.sql import functions as F
-    return F.lit("same")
