@@ -82,7 +82,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
     Used where a job reads the same intermediate several times: later passes
     scan only the columns they need, and the lineage is cut so a lost
-    executor does not force the joins to be recomputed.
+    executor does not force the joins to be recomputed. ``path`` must not
+    exist yet (jobs pass a folder inside a fresh run folder).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
