@@ -1,4 +1,9 @@
+import os
+
+import pytest
+
 from ledgerlens.plans import model as P
+from tests.conftest import data_root
 from ledgerlens.plans.screening import WIDE_ROWS_SQL
 from tests.oracle import duck_rows
 import hashlib
@@ -20,9 +25,11 @@ def _auc(pairs):
     return (rank_sum - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
 
 
-def test_held_out_auc(spark, sf01):
-    got = P.fraud_score_model(spark, sf01).collect()
-    _, wide = duck_rows(sf01, f"SELECT transaction_id, is_fraud FROM ({WIDE_ROWS_SQL})")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_held_out_auc(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    got = P.fraud_score_model(spark, folder).collect()
+    _, wide = duck_rows(folder, f"SELECT transaction_id, is_fraud FROM ({WIDE_ROWS_SQL})")
     held = [(t, y) for t, y in wide
             if t is None or hashlib.md5(f"42:{t}".encode()).hexdigest()[0] in "cdef"]
     assert len(got) == len(held)
