@@ -22,8 +22,9 @@ account may hold a large share of all rows. A single window partitioned by
 account would hand that account to one task, so accounts with more than a
 bound of rows (found by a partial count) are summed in two levels instead:
 
-1. rows are cut into chunks that respect the order: a fixed span of event
-   time, and for rows without a time a prefix of the transaction id;
+1. rows are cut into chunks that respect the order: spans of event time
+   sized so each holds about the row bound, and for rows without a time a
+   prefix of the transaction id;
 2. a partial aggregation totals each (account, chunk) and a small window
    over those totals gives each chunk's offset (the sum of all earlier
    chunks);
@@ -92,13 +93,19 @@ def account_rows(accounts: DataFrame) -> DataFrame:
             .groupBy("account_id").agg(F.collect_list(F.struct(*cols)).alias("_accounts")))
 
 
-def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
+def _minute_of_epoch() -> Column:
+    t = F.col("_t")
+    return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+            * 1440 + F.hour(t) * 60 + F.minute(t))
+
+
+def _chunks(width: Column, id_prefix: int) -> dict[str, Column]:
+    """Chunk keys that sort like the run order: ``width`` minutes of event
+    time, then, for rows without a time, a prefix of the transaction id."""
     t = F.col("_t")
-    minute_of_epoch = (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
-                       * 1440 + F.hour(t) * 60 + F.minute(t))
     tid = F.col("transaction_id")
     return {
-        "_c1": F.when(t.isNotNull(), F.floor(minute_of_epoch / chunk_minutes))
+        "_c1": F.when(t.isNotNull(), F.floor(_minute_of_epoch() / width))
                 .otherwise(F.lit(_LAST_CHUNK)).cast("bigint"),
         "_c2": F.when(t.isNull() & tid.isNull(), F.lit(1)).otherwise(F.lit(0)),
         "_c3": F.when(t.isNull(), F.coalesce(F.substring(tid, 1, id_prefix), F.lit("")))
@@ -109,7 +116,7 @@ def _chunks(chunk_minutes: int, id_prefix: int) -> dict[str, Column]:
 HOT_RUN_ROWS = 1_000_000
 
 
-def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
+def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None = None,
             id_prefix: int = 2, hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
     """Running sums of ``_delta`` within each run, in event-time order.
 
@@ -121,25 +128,32 @@ def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int = 60,
     A partial count per run finds the hot runs, those with more than
     ``hot_rows`` rows; there are at most ``n / hot_rows`` of them, so their
     keys are broadcast. Other runs take one window each. Hot runs take the
-    two-level prefix sum of the module notes, spread over their chunks.
+    two-level prefix sum of the module notes, spread over chunks of event
+    time about ``hot_rows`` rows long: each run's chunk width is its time span
+    times ``hot_rows`` over its row count (or ``chunk_minutes`` when given).
     """
-    per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"))
+    minute = F.when(F.col("_t").isNotNull(), _minute_of_epoch())
+    per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"),
+                                          F.min(minute).alias("_first"),
+                                          F.max(minute).alias("_last"))
+    span = F.coalesce(F.col("_last") - F.col("_first") + 1, F.lit(1))
+    width = (F.lit(chunk_minutes) if chunk_minutes else
+             F.greatest(F.lit(1), F.floor(span * hot_rows / F.col("_run_rows"))))
     hot_keys = (per_run.where(F.col("_run_rows") > F.lit(hot_rows))
-                .select(*run_keys, F.lit(True).alias("_hot")))
+                .select(*run_keys, width.cast("bigint").alias("_width")))
     marked = rows.join(F.broadcast(hot_keys), run_keys, "left")
-    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
-    hot = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold = marked.where(F.col("_width").isNull()).drop("_width")
+    hot = marked.where(F.col("_width").isNotNull())
 
     whole = (Window.partitionBy(*run_keys).orderBy(*order_columns())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cold_ran = cold.withColumns({"_rel": F.sum("_delta").over(whole),
                                  "seq": (F.row_number().over(whole) - 1).cast("bigint")})
-    return cold_ran.unionByName(_chunked_running(hot, run_keys, chunk_minutes, id_prefix))
+    return cold_ran.unionByName(_chunked_running(hot, run_keys, id_prefix))
 
 
-def _chunked_running(rows: DataFrame, run_keys: list[str], chunk_minutes: int,
-                     id_prefix: int) -> DataFrame:
-    chunked = rows.withColumns(_chunks(chunk_minutes, id_prefix))
+def _chunked_running(rows: DataFrame, run_keys: list[str], id_prefix: int) -> DataFrame:
+    chunked = rows.withColumns(_chunks(F.col("_width"), id_prefix)).drop("_width")
     totals = (chunked.groupBy(*run_keys, *_CHUNK)
               .agg(F.sum("_delta").alias("_chunk_delta"), F.count(F.lit(1)).alias("_chunk_rows")))
     before = (Window.partitionBy(*run_keys).orderBy(*_CHUNK)
@@ -174,7 +188,7 @@ def with_balances(rows: DataFrame, start: Column) -> DataFrame:
 
 
 def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
-                 chunk_minutes: int = 60, id_prefix: int = 2,
+                 chunk_minutes: int | None = None, id_prefix: int = 2,
                  hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
     """Every (transaction row, account row) match with recomputed balances.
 

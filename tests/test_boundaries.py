@@ -116,13 +116,14 @@ def test_balance_example(spark, credits_add, expected):
     assert [(o, c) for _, o, c in got] == [(float(o), float(c)) for o, c in expected]
 
 
-@pytest.mark.parametrize("chunk_minutes", [1, 60, 10**9])
-def test_balances_split_across_chunks_match_one_window(spark, sf01, chunk_minutes):
-    # every account forced onto the two-level path equals one window per account
+@pytest.mark.parametrize("chunk_minutes,hot_rows", [(1, 0), (60, 0), (10**9, 0), (None, 5)])
+def test_balances_split_across_chunks_match_one_window(spark, sf01, chunk_minutes, hot_rows):
+    # accounts sent down the two-level path equal one window per account
     from ledgerlens.sources.landed import read_landed
     t = read_landed(spark, sf01)
     txn = ledger.prepare_transactions(t.transactions.withColumnsRenamed(ledger._REPORTED))
-    chunked = ledger.running(txn, ["account_id"], chunk_minutes=chunk_minutes, hot_rows=0)
+    chunked = ledger.running(txn, ["account_id"], chunk_minutes=chunk_minutes,
+                             hot_rows=hot_rows)
     whole = ledger.running(txn, ["account_id"], hot_rows=10**12)
     a = sorted(chunked.select("transaction_id", "account_id", "seq", "_rel").collect())
     b = sorted(whole.select("transaction_id", "account_id", "seq", "_rel").collect())
