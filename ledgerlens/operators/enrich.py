@@ -31,14 +31,47 @@ def rename_for_join(transactions: DataFrame, accounts: DataFrame, customers: Dat
     return txn, acct, cust
 
 
-def denormalize(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The 25-column wide table, columns in their fixed order."""
+def split_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Inner equi-join that handles hot keys of ``big`` without a skewed shuffle.
+
+    A partial count finds the keys held by more than ``hot_rows`` rows of
+    ``big``; there are at most ``n / hot_rows`` of them, so they are
+    broadcast. Their rows of ``small`` (a few per key) are broadcast too and
+    joined map-side with the hot rows; every other row takes the ordinary
+    shuffle join. The result equals ``big.join(small, key)``.
+    """
+    hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(hot_rows)).select(key))
+    hot_small = small.join(F.broadcast(hot), key, "left_semi")
+    hot_part = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_small), key)
+    cold_part = big.join(F.broadcast(hot), key, "left_anti").join(small, key)
+    return hot_part.unionByName(cold_part)
+
+
+def denormalize(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+                hot_rows: int | None = None) -> DataFrame:
+    """The 25-column wide table, columns in their fixed order.
+
+    With adaptive execution on, skewed join partitions are split at run time.
+    Without it, or when ``hot_rows`` is given, keys held by more than
+    ``hot_rows`` transactions are split out explicitly (:func:`split_join`).
+    """
     txn, acct, cust = rename_for_join(transactions, accounts, customers)
-    joined = (txn.join(acct, on="account_id", how="inner")
-                 .join(cust, on="customer_id", how="inner"))
+    spark = transactions.sparkSession
+    if hot_rows is None and spark.conf.get("spark.sql.adaptive.enabled", "true") != "true":
+        hot_rows = HOT_KEY_ROWS
+    if hot_rows is None:
+        joined = (txn.join(acct, on="account_id", how="inner")
+                     .join(cust, on="customer_id", how="inner"))
+    else:
+        joined = split_join(split_join(txn, acct, "account_id", hot_rows),
+                            cust, "customer_id", hot_rows)
     return joined.select(*WIDE_COLUMNS)
 
 
+HOT_KEY_ROWS = 1_000_000
+
+
 def join_multiplicity(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per account id, how many wide rows one transaction on it yields.
 

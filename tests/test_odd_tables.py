@@ -86,3 +86,11 @@ def test_odd_tables(spark, odd, name):
 def test_stream_collapse_on_odd_tables(spark, odd):
     assert_same(ingest.deduplicate_redelivered_messages_stream(spark, odd), odd,
                 messages.FIRST_COPIES_SQL)
+
+
+def test_hot_key_split_on_odd_tables(spark, odd):
+    from ledgerlens.operators.enrich import denormalize
+    from ledgerlens.sources.landed import read_landed
+    t = read_landed(spark, odd)
+    assert_same(denormalize(t.transactions, t.accounts, t.customers, hot_rows=20), odd,
+                screening.WIDE_ROWS_SQL)

@@ -20,3 +20,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
+
+
+def test_explicit_hot_key_split_gives_the_same_wide_rows(spark, sf01):
+    from ledgerlens.operators.enrich import denormalize
+    from ledgerlens.sources.landed import read_landed
+    t = read_landed(spark, sf01)
+    # a low bound sends the busiest accounts and customers down the broadcast side
+    assert_same(denormalize(t.transactions, t.accounts, t.customers, hot_rows=50), sf01,
+                S.WIDE_ROWS_SQL)
