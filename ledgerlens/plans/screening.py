@@ -60,8 +60,9 @@ def prepare(spark: SparkSession, folder: str, label: str = "screen",
     Without ``wide``, the wide rows are the join of the landed tables (or of
     ``tables``), and the threshold comes from the weighted amounts. With
     ``wide`` (rows read back from an export, or with rewritten values), the
-    threshold is taken over its own amounts, unless ``tables`` says the
-    amounts are those of the landed join.
+    threshold is taken over its own amounts, aggregated in one pass into
+    ``(amount, copies)`` rows, unless ``tables`` says the amounts are those of
+    the landed join.
     """
     out = run_folder(spark, label)
     if wide is None or tables is not None:
@@ -73,7 +74,10 @@ def prepare(spark: SparkSession, folder: str, label: str = "screen",
         threshold, n = exact_quantile_count(amounts, "amount", R.HIGH_AMOUNT_QUANTILE,
                                             weight="copies")
     else:
-        threshold, n = exact_quantile_count(wide, "amount", R.HIGH_AMOUNT_QUANTILE)
+        amounts = materialize(wide.groupBy("amount").agg(F.count(F.lit(1)).alias("copies")),
+                              f"{out}/amounts")
+        threshold, n = exact_quantile_count(amounts, "amount", R.HIGH_AMOUNT_QUANTILE,
+                                            weight="copies")
     return ScreeningInput(wide, threshold, n, out)
 
 
@@ -114,7 +118,7 @@ def flag_from_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "flag-csv")
     write_csv(wide_table(spark, folder), f"{out}/wide_csv", mode="overwrite")
     from_csv = read_csv(spark, f"{out}/wide_csv", schemas.WIDE)
-    inp = prepare(spark, folder, "flag-csv", wide=materialize(from_csv, f"{out}/wide"))
+    inp = prepare(spark, folder, "flag-csv", wide=from_csv)
     flagged = materialize(flag_wide(inp), f"{inp.folder}/flagged")
     write_csv(flagged, f"{inp.folder}/flagged_csv", mode="overwrite")
     return flagged
