@@ -10,6 +10,7 @@ from ledgerlens.functions.money import amount_or_null
 from ledgerlens.operators import summaries
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, valid_number
 from ledgerlens.plans import screening
+from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources.landed import read_landed
 
 
@@ -114,14 +115,18 @@ def amount_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median, 95th and 99th percentile of amount per transaction type."""
     txn = read_landed(spark, folder).transactions
     qs = [0.5, 0.95, 0.99]
-    res = exact_quantiles(txn, "amount", qs, by=["transaction_type"])
+    copies = materialize(txn.groupBy("transaction_type", "amount")
+                         .agg(F.count(F.lit(1)).alias("copies")),
+                         f"{run_folder(spark, 'percentiles')}/amounts")
+    res = exact_quantiles(copies, "amount", qs, by=["transaction_type"], weight="copies")
     schema = T.StructType([T.StructField("_type", T.StringType()),
                            T.StructField("p50", T.DoubleType()),
                            T.StructField("p95", T.DoubleType()),
                            T.StructField("p99", T.DoubleType())])
     found = spark.createDataFrame([(g[0], *v) for g, v in res.values.items()], schema)
-    counts = (txn.groupBy("transaction_type")
-              .agg(F.count(F.when(valid_number(F.col("amount")), 1)).alias("amounts")))
+    counts = (copies.groupBy("transaction_type")
+              .agg(F.coalesce(F.sum(F.when(valid_number(F.col("amount")), F.col("copies"))),
+                              F.lit(0)).cast("bigint").alias("amounts")))
     joined = counts.join(F.broadcast(found),
                          counts["transaction_type"].eqNullSafe(found["_type"]), "left")
     return joined.select("transaction_type", "amounts", "p50", "p95", "p99")
