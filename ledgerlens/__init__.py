@@ -15,6 +15,8 @@ Layout:
 * ``operators``   table-level operators (joins, balances, rules, quantiles, ...)
 * ``streaming``   Structured Streaming ingest and screening
 * ``plans``       complete jobs over a folder of landed tables
+
+``python -m ledgerlens JOB FOLDER OUTPUT`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
