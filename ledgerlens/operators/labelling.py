@@ -112,14 +112,16 @@ def _fold_drains(run_keys: list[str]):
 
 
 def label(transactions: DataFrame, accounts: DataFrame, work: str,
-          rate: float = DEFAULT_RATE, seed: int | str = DEFAULT_SEED) -> DataFrame:
+          rate: float = DEFAULT_RATE, seed: int | str = DEFAULT_SEED,
+          credits_add: bool = False) -> DataFrame:
     """Rewrite a hash-chosen ``rate`` of the matches into anomalies and relabel them.
 
     Returns one row per (transaction row, account row) match: the 14
     transaction fields (``account_type`` being the account's), plus the
     account's ``customer_id``, ``account_number``, ``balance`` and
     ``created_at_acct`` for joining onwards. ``work`` is a folder for the
-    intermediate table.
+    intermediate table. ``credits_add`` runs the balances in the mode where
+    deposits and payments raise them.
     """
     matches = ledger.matches_per_account_row(transactions, accounts)
     run_keys = ["account_id", "_run"]
@@ -160,7 +162,8 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
         rewritten.withColumns({
             "_credit": credit,
             "_amt": F.when(drain, zero).otherwise(amount_c),
-            "_delta": F.when(drain | credit, zero).otherwise(-amount_c),
+            "_delta": F.when(drain, zero)
+                       .when(credit, amount_c if credits_add else zero).otherwise(-amount_c),
         }), run_keys), F.col("balance")), f"{work}/before_drains")
     drains_in = (before_drains.where(drain)
                  .select(*run_keys, "seq",
@@ -179,7 +182,7 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
         with_drains.drop("_rel", "seq", "opening_balance", "closing_balance").withColumns({
             "_credit": credit,
             "_amt": final_c,
-            "_delta": F.when(credit, zero).otherwise(-final_c),
+            "_delta": F.when(credit, final_c if credits_add else zero).otherwise(-final_c),
         }), run_keys), F.col("balance"))
     return final.select(
         "transaction_id", "account_id", F.col("account_type_acct").alias("account_type"),

@@ -34,9 +34,10 @@ def anomaly_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
             .select("kind", "name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+def _labelled(spark: SparkSession, folder: str, credits_add: bool = False) -> DataFrame:
     t = read_landed(spark, folder)
-    return labelling.label(t.transactions, t.accounts, run_folder(spark, "labelled"), RATE, SEED)
+    return labelling.label(t.transactions, t.accounts, run_folder(spark, "labelled"), RATE, SEED,
+                           credits_add=credits_add)
 
 
 def labelled_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,11 @@ def labelled_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _labelled(spark, folder).select(*schemas.TRANSACTION.fieldNames())
 
 
+def labelled_transactions_credits_add(spark: SparkSession, folder: str) -> DataFrame:
+    """The same labelling, with balances where deposits and payments raise them."""
+    return _labelled(spark, folder, credits_add=True).select(*schemas.TRANSACTION.fieldNames())
+
+
 def labelled_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled rows joined to their customers, in the wide table's columns."""
     cust = read_landed(spark, folder).customers.withColumnsRenamed(

@@ -68,7 +68,7 @@ def _order(row, amount):
             *flag(row["is_fraud"]), *text(row["fraud_reasons"]))
 
 
-def brute_force_labels(folder, rate=0.05, seed=42):
+def brute_force_labels(folder, rate=0.05, seed=42, credits_add=False):
     """Plain-Python statement of the labelling rules, run on the whole table."""
     con = duckdb.connect()
     def records(table):
@@ -142,6 +142,8 @@ def brute_force_labels(folder, rate=0.05, seed=42):
             credit = row["transaction_type"] in ("deposit", "payment")
             if bal is not None and not credit:
                 bal -= amt
+            elif bal is not None and credits_add and row["_kind"] != 2:
+                bal += amt
         bal = _cents(start) if start is not None and not math.isnan(start) else None
         for row in sorted(run, key=lambda x: _order(x, x["amount"])):
             amt = _cents(row["amount"]) if row["_kind"] not in (0, 2) else (row["_new_c"] or 0)
@@ -152,6 +154,8 @@ def brute_force_labels(folder, rate=0.05, seed=42):
                 continue
             if not credit:
                 bal -= amt
+            elif credits_add:
+                bal += amt
             row["closing_balance"] = bal / 100.0
             row["opening_balance"] = (bal - amt if credit else bal + amt) / 100.0
     cols = ["transaction_id", "account_id", "account_type", "timestamp", "amount",
@@ -216,3 +220,12 @@ def test_tie_cut_marks_exactly_n_rows_across_partitions(spark):
         marked = _first_n(df, n, "_marked")
         assert marked.count() == 1000
         assert marked.where("_marked").count() == n
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_labelled_credits_add_matches_brute_force(spark, sf001, scale):
+    folder = sf001.replace("sf0.001", scale)
+    got = P.labelled_transactions_credits_add(spark, folder).collect()
+    want = brute_force_labels(folder, credits_add=True)
+    a, b = normalize(got), normalize(want)
+    assert a == b, (list((a - b).elements())[:3], list((b - a).elements())[:3])
