@@ -19,8 +19,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 _U64 = np.uint64
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,14 +106,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
 
 
-def words(block: Block, fold_case: bool = True) -> Words:
-    """Find and hash the words of every text of the block; no word spans two texts."""
+def words(block: Block, fold_case: bool = True, between: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of every text of the block; no word spans two texts.
+
+    ``between`` says for each byte value whether it separates words.
+    """
     n = len(block.data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(0, _U64), np.zeros(block.rows + 1, np.int64))
     inside = np.zeros(n + 1, bool)
-    inside[:n] = ~_SPACE[block.data]
+    inside[:n] = ~between[block.data]
     begins, finishes = inside[:n].copy(), inside[:n].copy()
     begins[1:] &= ~inside[:n - 1]
     finishes &= ~inside[1:]
