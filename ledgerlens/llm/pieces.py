@@ -243,7 +243,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), "pieces").mapInArrow(run, "doc_id long, text string")
 
 
+def default_model() -> str:
+    """The model file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+
+
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """The pieces of every document in ``folder``; ``model`` defaults to the one in ``TOKENIZER_DIR``."""
-    vocabulary = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return encode(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
+    """The pieces of every document in ``folder``; ``model`` defaults to ``default_model``."""
+    return encode(spark.read.parquet(f"{folder}/documents.parquet"), load_vocabulary(model or default_model()))

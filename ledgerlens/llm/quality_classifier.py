@@ -159,6 +159,18 @@ def grade_documents(documents: DataFrame, model: GradeModel, least_chance: float
         run, "doc_id long, expected_grade double, good_chance double, kept boolean")
 
 
+def good_documents(documents: DataFrame, model: GradeModel, least_chance: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, all columns included, that reach ``least_chance`` of the best grade."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = model.table()
+        for batch in batches:
+            for block in th.blocks(batch.column("text")):
+                good = model.probabilities(table, *features(block))[:, -1] >= least_chance
+                yield batch.slice(block.first_row, block.rows).filter(pa.array(good))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The learned grade of every document in ``folder``, trained on its ``labels``."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
