@@ -6,8 +6,8 @@
 
 JOB is a job of ``ledgerlens.plans`` (for example ``flag_suspicious_transactions``).
 The result is written to OUTPUT, which must not exist yet. Intermediate
-tables go under ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it for
-this run when the cluster's configuration does not).
+tables go under ``spark.checkpoint.dir``, which ``--checkpoint-dir`` sets for
+this run.
 """
 
 from __future__ import annotations
@@ -63,9 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     from ledgerlens.session import build_session
     from ledgerlens.sources.csv_io import write_csv
 
-    spark = build_session(f"ledgerlens-{args.job}", master=args.master)
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(f"ledgerlens-{args.job}", master=args.master, conf=conf)
     result = available[args.job](spark, args.folder)
     if args.format == "csv":
         write_csv(result, args.output, mode="errorifexists")

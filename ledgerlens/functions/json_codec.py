@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from ledgerlens.functions._cols import as_col
 
 CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+_LAST = "_nothing_follows_d41c7e"
 
 # Strings Spark's JSON reader would turn into special doubles.
 _NON_NUMERIC_STRINGS = ["NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"]
@@ -39,6 +40,18 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object, with nothing after it.
+
+    The reader stops after the first value, so the text is read as the first
+    element of an array that a marker ends: anything more shifts the marker.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}":true}}]')),
+                        f"array<struct<{_LAST}: boolean>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parts) == 2) & F.get(parts, F.lit(0)).isNotNull()
+                      & F.get(parts, F.lit(1))[_LAST], F.lit(False))
+
+
 def _as_text(schema: T.StructType) -> T.StructType:
     return _with_corrupt(T.StructType(
         [T.StructField(f.name, T.StringType(), True) for f in schema.fields]))
@@ -58,8 +71,8 @@ def payload_display(value: Column | str) -> Column:
 class Parsed:
     """The two parses of a payload, held in columns of a DataFrame.
 
-    :meth:`add` parses each payload once into three columns (the text, the
-    typed parse and the all-string parse); the other methods read fields from
+    :meth:`add` parses each payload once into four columns (the text, the
+    typed parse, the all-string parse, and whether it is one object); the other methods read fields from
     those columns. Keeping the parses in their own projection matters: an
     expression that referred to ``from_json`` once per field would parse the
     payload once per field.
@@ -70,9 +83,10 @@ class Parsed:
         self.text = f"{name}_text"
         self.typed = f"{name}_typed"
         self.loose = f"{name}_loose"
+        self.single = f"{name}_single"
 
     def add(self, df: DataFrame, value: Column, binary: bool = True) -> DataFrame:
-        """``df`` with the three parse columns.
+        """``df`` with the parse columns.
 
         The parses sit behind a one-element ``explode``, which neither filters
         nor projections are moved across, so a later condition on a decoded
@@ -83,14 +97,16 @@ class Parsed:
             F.from_json(F.col(self.text), _with_corrupt(self.schema),
                         _PARSE_OPTIONS).alias(self.typed),
             F.from_json(F.col(self.text), _as_text(self.schema),
-                        _PARSE_OPTIONS).alias(self.loose)))))
+                        _PARSE_OPTIONS).alias(self.loose),
+            is_one_object(F.col(self.text)).alias(self.single)))))
         return wrapped.select(*[F.col(c) for c in wrapped.columns if c != "_parse"],
                               F.col(f"_parse.{self.typed}").alias(self.typed),
-                              F.col(f"_parse.{self.loose}").alias(self.loose))
+                              F.col(f"_parse.{self.loose}").alias(self.loose),
+                              F.col(f"_parse.{self.single}").alias(self.single))
 
     def is_json_object(self) -> Column:
         loose = F.col(self.loose)
-        return loose.isNotNull() & loose[CORRUPT].isNull()
+        return F.col(self.single) & loose.isNotNull() & loose[CORRUPT].isNull()
 
     def _string_token_in_number(self, name: str) -> Column:
         return F.coalesce(F.col(self.loose)[name].isin(_NON_NUMERIC_STRINGS), F.lit(False))
@@ -116,7 +132,7 @@ class Parsed:
         return bad
 
     def columns(self) -> list[str]:
-        return [self.text, self.typed, self.loose]
+        return [self.text, self.typed, self.loose, self.single]
 
 
 def decode_frame(df: DataFrame, value: str, schema: T.StructType,
@@ -157,7 +173,7 @@ def decode_text(text: Column | str, schema: T.StructType) -> Column:
 def _decode_expr(text: Column, schema: T.StructType) -> Column:
     typed = F.from_json(text, _with_corrupt(schema), _PARSE_OPTIONS)
     loose = F.from_json(text, _as_text(schema), _PARSE_OPTIONS)
-    ok = loose.isNotNull() & loose[CORRUPT].isNull()
+    ok = is_one_object(text) & loose.isNotNull() & loose[CORRUPT].isNull()
     out = []
     for f in schema.fields:
         v = typed[f.name]

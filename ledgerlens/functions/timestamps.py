@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions._cols import as_col
 
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_wallclock(c: Column | str) -> Column:
     """ISO timestamp string to ``timestamp_ntz``; null when not of the form."""
     c = as_col(c)
-    body = F.regexp_replace(c, "Z$", "")
+    body = F.regexp_replace(c, r"Z\z", "")
     return F.when(c.rlike(WALLCLOCK_PATTERN), body.try_cast("timestamp_ntz"))
 
 

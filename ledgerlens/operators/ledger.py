@@ -131,12 +131,13 @@ def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None = No
     two-level prefix sum of the module notes, spread over chunks of event
     time about ``hot_rows`` rows long: each run's chunk width is its time span
     times ``hot_rows`` over its row count (or ``chunk_minutes`` when given).
+    The span is that of the middle nine tenths of the rows, so a stray date
+    far from the others does not widen the chunks.
     """
     minute = F.when(F.col("_t").isNotNull(), _minute_of_epoch())
     per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"),
-                                          F.min(minute).alias("_first"),
-                                          F.max(minute).alias("_last"))
-    span = F.coalesce(F.col("_last") - F.col("_first") + 1, F.lit(1))
+                                          F.percentile_approx(minute, [0.05, 0.95], 1000).alias("_middle"))
+    span = F.coalesce((F.col("_middle")[1] - F.col("_middle")[0] + 1) / 0.9, F.lit(1))
     width = (F.lit(chunk_minutes) if chunk_minutes else
              F.greatest(F.lit(1), F.floor(span * hot_rows / F.col("_run_rows"))))
     hot_keys = (per_run.where(F.col("_run_rows") > F.lit(hot_rows))

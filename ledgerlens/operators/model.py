@@ -86,9 +86,10 @@ def fit(train: DataFrame, feature_names: list[str], trees: int = 30, depth: int
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``score``, the predicted probability of fraud."""
+    """``rows`` with ``score``, the predicted probability of fraud; 0 if no training row had the label."""
     scored = model.transform(rows)
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    return scored.withColumn(
+        "score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
 
 
 def feature_table(wide: DataFrame, seed: int | str = 42) -> tuple[DataFrame, list[str]]:

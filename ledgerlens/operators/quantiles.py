@@ -33,7 +33,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,10 @@ def _log_bucket(v: Column) -> Column:
     values and histogram them at once. Monotone because ``log2`` is.
     """
     mag = F.floor(F.log2(F.abs(v)) * _OCTAVE_STEPS).cast("bigint")
-    return (F.when(v > 0, mag + _LOG_OFFSET)
+    infinite = F.lit(2 * _LOG_OFFSET).cast("bigint")
+    return (F.when(v == float("inf"), infinite)
+            .when(v == float("-inf"), -infinite)
+            .when(v > 0, mag + _LOG_OFFSET)
             .when(v < 0, -(mag + _LOG_OFFSET))
             .otherwise(F.lit(0).cast("bigint")))
 
@@ -117,16 +120,14 @@ def _resolve(t: _Target, entries: list) -> None:
 
 def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
                     by: Sequence[str] = (), buckets: int = 4096,
-                    collect_limit: int = 20_000, max_groups: int = 100_000,
-                    max_passes: int = 64, max_inline_probes: int = 64,
-                    max_first_pass_rows: int = 2_000_000,
+                    collect_limit: int = 20_000, max_passes: int = 64, max_inline_probes: int = 64,
                     weight: str | None = None) -> QuantileResult:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns counts of non-null, non-NaN values and the quantiles for every
     group that has at least one row (null for a group whose values are all
-    missing). The number of groups is checked against ``max_groups``, since
-    per-group results travel to the driver. ``weight`` names a column of
+    missing). Per-group results travel to the driver, so this suits the whole
+    table or a few groups; :func:`exact_quantiles_by` takes any number. ``weight`` names a column of
     non-negative whole counts: each row then stands for that many copies of
     its value, so a pre-aggregated ``(value, copies)`` table gives the same
     result as the expanded one.
@@ -144,16 +145,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
 
     first = (base.groupBy(*key_names, F.when(valid, _log_bucket(F.col("_v"))).alias("_k"))
              .agg(copies.alias("_c"), F.min("_v").alias("_mn"),
-                  F.max("_v").alias("_mx"))
-             .limit(max_first_pass_rows + 1).collect())
-    if len(first) > max_first_pass_rows:
-        raise ValueError("too many groups for exact per-group quantiles; "
-                         "use approx_quantiles instead")
+                  F.max("_v").alias("_mx")).collect())
     per_group: dict[tuple, list] = {}
     for r in first:
         per_group.setdefault(tuple(r[k] for k in key_names), []).append(r)
-    if len(per_group) > max_groups:
-        raise ValueError(f"more than {max_groups} groups; per-group quantiles would not fit")
 
     result = QuantileResult()
     targets: dict[tuple, _Target] = {}
@@ -221,7 +216,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
         for lo_rank, hi_rank, frac in positions:
             a = targets[(group, lo_rank)].value
             b = targets[(group, hi_rank)].value
-            out.append(a if frac == 0 or a == b else a + (b - a) * frac)
+            out.append(a if frac == 0 or a == b or math.isinf(a) else a + (b - a) * frac)
         result.values[group] = out
     for group, n in result.counts.items():
         if n == 0:
@@ -229,6 +224,40 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
     return result
 
 
+def exact_quantiles_by(df: DataFrame, value: str, qs: Sequence[float], by: str, weight: str) -> DataFrame:
+    """Exact quantiles of ``value`` for any number of groups, as a table.
+
+    Returns ``by`` and ``quantiles``, one element per element of ``qs``, for
+    every group with a value. Each row of ``df`` stands for ``weight`` copies.
+    The values are counted by bucket first; only the buckets that hold a sought
+    rank are sorted, each on its own, so a large group is spread over tasks.
+    """
+    rows = (df.select(F.col(by).alias("_g"), F.col(value).cast("double").alias("_v"), F.col(weight).alias("_w"))
+            .where(valid_number(F.col("_v")) & (F.col("_w") > 0)).withColumn("_k", _log_bucket(F.col("_v"))))
+    before, whole = Window.partitionBy("_g").orderBy("_k"), Window.partitionBy("_g")
+    ranks = F.flatten(F.array(*[F.transform(F.array(F.floor(F.col("_at")[i]), F.ceil(F.col("_at")[i])), lambda r: F.struct(
+        r.alias("rank"), F.lit(i).alias("i"))) for i in range(len(qs))]))
+    sought = (rows.groupBy("_g", "_k").agg(F.sum("_w").alias("_n"))
+              .withColumns({"_below": F.sum("_n").over(before) - F.col("_n"), "_total": F.sum("_n").over(whole)})
+              .withColumn("_at", F.array(*[(F.col("_total") - 1) * F.lit(float(q)) for q in qs]))
+              .withColumn("_ranks", F.filter(F.array_distinct(ranks), lambda r: (r["rank"] >= F.col("_below"))
+                                             & (r["rank"] < F.col("_below") + F.col("_n"))))
+              .where(F.size("_ranks") > 0).select(F.col("_g").alias("_sg"), F.col("_k").alias("_sk"), "_below", "_at", "_ranks"))
+    within = Window.partitionBy("_g", "_k").orderBy("_v")
+    found = (rows.groupBy("_g", "_k", "_v").agg(F.sum("_w").alias("_w"))
+             .join(sought, F.col("_g").eqNullSafe(F.col("_sg")) & (F.col("_k") == F.col("_sk")))
+             .withColumn("_from", F.col("_below") + F.sum("_w").over(within) - F.col("_w"))
+             .withColumn("_r", F.explode("_ranks"))
+             .where((F.col("_r.rank") >= F.col("_from")) & (F.col("_r.rank") < F.col("_from") + F.col("_w"))))
+    ends = found.groupBy("_g", F.col("_r.i").alias("_i")).agg(
+        F.min("_v").alias("_a"), F.max("_v").alias("_b"), F.first("_at").alias("_at"))
+    part = F.get("_at", F.col("_i")) - F.floor(F.get("_at", F.col("_i")))
+    between = F.when((F.col("_a") == F.col("_b")) | (F.col("_a") == float("-inf")), F.col("_a")).otherwise(
+        F.col("_a") + (F.col("_b") - F.col("_a")) * part)
+    return (ends.groupBy(F.col("_g").alias(by)).agg(F.sort_array(F.collect_list(F.struct("_i", between.alias("v")))).alias("_q"))
+            .select(by, F.col("_q.v").alias("quantiles")))
+
+
 def exact_quantile(df: DataFrame, value: str | Column, q: float) -> float | None:
     """One exact quantile over the whole table; None when no value is present."""
     res = exact_quantiles(df, value, [q])

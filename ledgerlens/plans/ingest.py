@@ -21,12 +21,14 @@ from ledgerlens.sources.topics import stream_envelope_files
 from ledgerlens.streaming import dedup, ingest
 from ledgerlens.streaming.screening import flag_stream
 
-MESSAGES_GLOB = "topic_messages.parquet"
+# A pattern, because a stream over a plain path takes a file for a missing folder.
+MESSAGES = "topic_messages.parque[t]"
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
-    return stream_envelope_files(spark, folder, MESSAGES_GLOB, max_files_per_trigger)
+    """The captured messages as a stream, whether the table is one file or a folder of part files."""
+    return stream_envelope_files(spark, f"{folder}/{MESSAGES}", max_files_per_trigger=max_files_per_trigger)
 
 
 def _route(out: str, topic: str, schema) -> ingest.Route:
@@ -50,11 +52,16 @@ def land_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, folder: str, restarts: int = 2) -> DataFrame:
     """Run the transaction ingest, stop it, and restart it on the same checkpoint.
 
-    Each restart continues after the last committed batch, so the landed
-    table ends up with every message exactly once.
+    The first run takes one file per batch and is stopped as soon as a batch
+    has committed. Each restart continues after the last committed batch, so
+    the landed table ends up with every message exactly once.
     """
     out = run_folder(spark, "resume")
-    landed = land_topic(spark, folder, out)
+    topic = schemas.TRANSACTIONS_TOPIC
+    query = ingest.land(message_stream(spark, folder, 1), _route(out, topic, schemas.TOPIC_SCHEMAS[topic]))
+    while not query.recentProgress and not query.awaitTermination(0.1):
+        pass
+    query.stop()
     for _ in range(restarts):
         landed = land_topic(spark, folder, out)
     return landed

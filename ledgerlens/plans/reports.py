@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.money import amount_or_null
 from ledgerlens.operators import summaries
-from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, valid_number
+from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles_by, valid_number
 from ledgerlens.plans import screening
 from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources.landed import read_landed
@@ -118,17 +117,13 @@ def amount_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     copies = materialize(txn.groupBy("transaction_type", "amount")
                          .agg(F.count(F.lit(1)).alias("copies")),
                          f"{run_folder(spark, 'percentiles')}/amounts")
-    res = exact_quantiles(copies, "amount", qs, by=["transaction_type"], weight="copies")
-    schema = T.StructType([T.StructField("_type", T.StringType()),
-                           T.StructField("p50", T.DoubleType()),
-                           T.StructField("p95", T.DoubleType()),
-                           T.StructField("p99", T.DoubleType())])
-    found = spark.createDataFrame([(g[0], *v) for g, v in res.values.items()], schema)
+    found = exact_quantiles_by(copies, "amount", qs, "transaction_type", "copies").select(
+        F.col("transaction_type").alias("_type"),
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))])
     counts = (copies.groupBy("transaction_type")
               .agg(F.coalesce(F.sum(F.when(valid_number(F.col("amount")), F.col("copies"))),
                               F.lit(0)).cast("bigint").alias("amounts")))
-    joined = counts.join(F.broadcast(found),
-                         counts["transaction_type"].eqNullSafe(found["_type"]), "left")
+    joined = counts.join(found, counts["transaction_type"].eqNullSafe(found["_type"]), "left")
     return joined.select("transaction_type", "amounts", "p50", "p95", "p99")
 
 
@@ -136,7 +131,8 @@ def approx_amount_threshold(spark: SparkSession, folder: str,
                             rank_error: float = 0.001) -> DataFrame:
     """Approximate 95th percentile of wide amounts, and the rows above it."""
     wide = screening.wide_table(spark, folder)
-    est = approx_quantiles(wide, "amount", [0.95], rank_error=rank_error)
+    est = materialize(approx_quantiles(wide, "amount", [0.95], rank_error=rank_error),
+                      f"{run_folder(spark, 'approximate')}/threshold")
     threshold = est.select("p95").scalar()
     above = wide.agg(F.count(F.when(amount_or_null(F.col("amount")) > threshold, 1))
                      .alias("flagged_high"))

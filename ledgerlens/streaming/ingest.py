@@ -88,7 +88,8 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery],
         except Exception as exc:
             error = exc
         manager.resetTerminated()
-        failed = [q for q in pending if not q.isActive and q.exception() is not None]
+        still = [q for q in pending if q.isActive]
+        failed = [q for q in pending if q not in still and q.exception() is not None]
         if failed or error is not None:
             for q in pending:
                 if q.isActive:
@@ -97,7 +98,6 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery],
             name = (culprit.name or culprit.id) if culprit else "a stream"
             raise RuntimeError(f"{name} failed: "
                                f"{culprit.exception() if culprit else error}") from error
-        still = [q for q in pending if q.isActive]
         if len(still) == len(pending) and timeout_seconds is not None:
             for q in pending:
                 q.stop()
