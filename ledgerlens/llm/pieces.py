@@ -28,9 +28,9 @@ from ledgerlens.llm import text_hashing as th
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-BLOCK_BYTES = 8 << 20  # the more words are sorted together, the more prefixes they share
+BLOCK_BYTES = 4 << 20  # the more words are sorted together, the more prefixes they share
 UNKNOWN_PENALTY = 10.0
-RECENT_WORDS = 400_000
+RECENT_WORDS = 100_000
 
 
 @dataclass

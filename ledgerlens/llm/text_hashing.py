@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = (1 << 20) - 64
 _U64 = np.uint64
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -51,7 +51,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     table = _powers[base]
     while len(table) < n:
         table = np.concatenate([table, table * _U64(pow(base, len(table), 2**64))])
-    if len(table) <= 2 * BLOCK_BYTES:
+    if len(table) <= 1 << 20:
         _powers[base] = table
     return table[:n]
 
