@@ -120,6 +120,15 @@ def _matrix(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.int16).reshape(-1, REGISTERS)
 
 
+def _in_slices(work, rows: int = 500):
+    """Run ``work`` on pandas frames of a few rows at a time, since each row may hold a large set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.slice(k, rows).to_pandas() for batch in batches for k in range(0, batch.num_rows, rows))
+        for found in work(frames):
+            yield pa.RecordBatch.from_arrays([pa.array(found[c], pa.int64()) for c in "ab"], ["a", "b"])
+    return run
+
+
 def _confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the pairs whose full sets are alike."""
     for pairs in frames:
@@ -205,7 +214,7 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame) -> Da
              .select(F.xxhash64("bucket", "cell.x", "cell.y").alias("block"), "band", "side.outsider", "node",
                      "component", "registers", "shingles"))
     return (cells.repartition("block").sortWithinPartitions("block")
-            .mapInPandas(_link_blocks, "a long, b long"))
+            .mapInArrow(_in_slices(_link_blocks), "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
@@ -240,7 +249,7 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     side = {s: sets.select(F.col("doc_id").alias(s), F.col("registers").alias(f"registers_{s}"),
                            F.col("shingles").alias(f"shingles_{s}")) for s in "ab"}
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = materialize(pairs.join(side["a"], "a").join(side["b"], "b").mapInPandas(_confirm, "a long, b long"),
+    links = materialize(pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_in_slices(_confirm), "a long, b long"),
                         f"{folder}/links")
     components = connected_components(links, "a", "b", f"{folder}/components")
     more = materialize(_unsettled(members, components, sets), f"{folder}/more-links")
