@@ -3,9 +3,7 @@
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings, strategies as st
 
 from ledgerlens.llm import text_hashing as th
