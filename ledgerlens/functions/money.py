@@ -1,7 +1,8 @@
 """Money arithmetic in exact integer cents.
 
 Tables carry money as doubles with two decimals. Sums of doubles drift, so
-balance arithmetic runs on ``bigint`` cents and converts back at the end.
+balance arithmetic runs on whole cents of up to 38 digits and converts back at
+the end.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ def is_finite(c: Column | str) -> Column:
 def cents(c: Column | str) -> Column:
     """Double money to whole cents, rounded half away from zero.
 
-    Null, NaN and infinite values give null.
+    Null, NaN and infinite values give null, and so do those of over 38 digits.
     """
     c = as_col(c)
-    return F.when(is_finite(c), F.round(c * 100).cast("bigint"))
+    return F.when(is_finite(c), F.round(c * 100).try_cast("decimal(38,0)"))
 
 
 def from_cents(c: Column | str) -> Column:

@@ -32,6 +32,8 @@ over the rewritten rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -80,7 +82,7 @@ def _pick(values: tuple[str, ...], index: Column) -> Column:
 def _drain_schema(run_keys: list[str], key_types: dict[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(k, key_types[k], True) for k in run_keys]
                         + [T.StructField("seq", T.LongType(), True),
-                           T.StructField("_drain_c", T.LongType(), True)])
+                           T.StructField("_drain_c", T.DecimalType(38, 0), True)])
 
 
 def _fold_drains(run_keys: list[str]):
@@ -104,9 +106,9 @@ def _fold_drains(run_keys: list[str]):
                     continue
                 product = (int(before) - earlier) * int(share)
                 d = abs(product) // 10000 * (1 if product >= 0 else -1)
-                out[i] = d
+                out[i] = Decimal(d)
                 earlier += d
-            yield pdf.assign(_drain_c=pd.array(list(out), dtype="Int64")).drop(
+            yield pdf.assign(_drain_c=out).drop(
                 columns=["_before_c", "_share"])
     return fold
 

@@ -4,7 +4,7 @@ Each transaction row is matched with every account row of equal
 ``account_id``; each distinct (account_id, starting balance) runs its own
 balance over its matched rows in event-time order: ``t`` (nulls last), then
 ``transaction_id``, then ``amount`` (nulls last). Money is carried in exact
-integer cents.
+whole cents.
 
 Two modes:
 
@@ -78,21 +78,14 @@ _REPORTED = {"opening_balance": "reported_opening", "closing_balance": "reported
 
 def prepare_transactions(transactions: DataFrame, credits_add: bool = False) -> DataFrame:
     """Transactions with parsed time, amount in cents and the signed balance change."""
-    amount_c = F.coalesce(cents("amount"), F.lit(0).cast("bigint"))
+    amount_c = F.coalesce(cents("amount"), F.lit(0))
     credit = F.coalesce(F.col("transaction_type").isin(list(CREDIT_TYPES)), F.lit(False))
-    change = F.when(credit, amount_c if credits_add else F.lit(0).cast("bigint")).otherwise(-amount_c)
+    change = F.when(credit, amount_c if credits_add else F.lit(0)).otherwise(-amount_c)
     return (transactions.where(F.col("account_id").isNotNull())
             .withColumns({"_t": parse_wallclock("timestamp"), "_amt": amount_c,
                           "_credit": credit, "_delta": change}))
 
 
-def account_rows(accounts: DataFrame) -> DataFrame:
-    """Per account id, the list of its account rows (repeats kept)."""
-    cols = [c for c in accounts.columns if c != "account_id"]
-    return (accounts.where(F.col("account_id").isNotNull())
-            .groupBy("account_id").agg(F.collect_list(F.struct(*cols)).alias("_accounts")))
-
-
 def _minute_of_epoch() -> Column:
     t = F.col("_t")
     return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
@@ -134,6 +127,13 @@ def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None = No
     The span is that of the middle nine tenths of the rows, so a stray date
     far from the others does not widen the chunks.
     """
+    cold, hot, _ = _running_parts(rows, run_keys, chunk_minutes, id_prefix, hot_rows)
+    return cold.unionByName(hot)
+
+
+def _running_parts(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None, id_prefix: int,
+                   hot_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The running sums of ordinary runs, those of hot runs, and the keys of the hot runs."""
     minute = F.when(F.col("_t").isNotNull(), _minute_of_epoch())
     per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"),
                                           F.percentile_approx(minute, [0.05, 0.95], 1000).alias("_middle"))
@@ -150,7 +150,7 @@ def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None = No
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cold_ran = cold.withColumns({"_rel": F.sum("_delta").over(whole),
                                  "seq": (F.row_number().over(whole) - 1).cast("bigint")})
-    return cold_ran.unionByName(_chunked_running(hot, run_keys, id_prefix))
+    return cold_ran, _chunked_running(hot, run_keys, id_prefix), hot_keys.select(*run_keys)
 
 
 def _chunked_running(rows: DataFrame, run_keys: list[str], id_prefix: int) -> DataFrame:
@@ -202,13 +202,16 @@ def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool
 
     The changes to a balance do not depend on where it starts, so the running
     sums are computed once per account id, straight from the transactions,
-    and each matching account row then adds its own starting balance.
+    and each matching account row then adds its own starting balance. The few
+    account rows of hot accounts are broadcast, so that the rows of a hot
+    account stay spread over its chunks.
     """
     txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED), credits_add)
-    ran = running(txn, ["account_id"], chunk_minutes, id_prefix, hot_rows)
-    matched = ran.join(account_rows(accounts), "account_id").withColumn(
-        "_acct", F.explode("_accounts"))
+    cold, hot, hot_keys = _running_parts(txn, ["account_id"], chunk_minutes, id_prefix, hot_rows)
     acct_fields = [c for c in accounts.columns if c != "account_id"]
+    starts = accounts.select("account_id", F.struct(*acct_fields).alias("_acct"))
+    hot_starts = starts.join(F.broadcast(hot_keys), "account_id", "left_semi")
+    matched = cold.join(starts, "account_id").unionByName(hot.join(F.broadcast(hot_starts), "account_id"))
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
     out = with_balances(matched, F.col("_acct.balance"))
     return out.select(
@@ -224,10 +227,9 @@ def matches_per_account_row(transactions: DataFrame, accounts: DataFrame) -> Dat
     so a caller can change one run without touching its twin.
     """
     cols = [c for c in accounts.columns if c != "account_id"]
-    numbered = (accounts.where(F.col("account_id").isNotNull())
-                .groupBy("account_id")
-                .agg(F.collect_list(F.struct(*cols)).alias("_accounts"))
-                .select("account_id", F.posexplode("_accounts").alias("_run", "_acct")))
+    place = Window.partitionBy("account_id").orderBy(*cols)
+    numbered = accounts.where(F.col("account_id").isNotNull()).select(
+        "account_id", (F.row_number().over(place) - 1).alias("_run"), F.struct(*cols).alias("_acct"))
     txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED))
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
     return txn.join(numbered, "account_id").select(
@@ -268,18 +270,18 @@ def latest_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each (account_id, balance) run's balance after its last transaction.
 
     The closing balance of the last row is the start plus the sum of all
-    changes, so no window is needed: one partial aggregation per run, which
-    a busy account cannot skew.
+    changes, so no window is needed. Transactions are aggregated per account
+    before the join, partially on the map side, so a busy account sends only a
+    few rows to its task.
     """
     txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED))
     runs = (accounts.where(F.col("account_id").isNotNull())
             .select("account_id", "balance").distinct())
-    matched = txn.join(runs, "account_id")
-    agg = (matched.groupBy("account_id", "balance")
-           .agg(F.count(F.lit(1)).alias("transactions"),
-                F.sum("_delta").alias("_total"),
-                F.max_by("timestamp", order_key()).alias("last_timestamp")))
-    return agg.select("account_id", "balance", "transactions", "last_timestamp",
+    totals = (txn.groupBy("account_id")
+              .agg(F.count(F.lit(1)).alias("transactions"),
+                   F.sum("_delta").alias("_total"),
+                   F.max_by("timestamp", order_key()).alias("last_timestamp")))
+    return totals.join(runs, "account_id").select("account_id", "balance", "transactions", "last_timestamp",
                       from_cents(cents("balance") + F.col("_total")).alias("closing_balance"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.json_codec import decode_frame
 from ledgerlens.functions.timestamps import parse_date, parse_wallclock
+from ledgerlens.operators import ledger
 from ledgerlens.operators.quantiles import exact_quantile, exact_quantiles_by
 from ledgerlens.plans import ingest
 from ledgerlens.session import run_folder
@@ -92,3 +93,14 @@ def test_kafka_options(spark, monkeypatch):
     write_to_kafka(df, "host:9092")
     assert written == [[("topic", "string"), ("key", "binary"), ("value", "binary")]]
     assert recorder.told == {"format": "kafka", "kafka.bootstrap.servers": "host:9092"}
+
+
+@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
+def test_huge_amounts_keep_their_balances(spark, hot_rows):
+    txn = spark.createDataFrame(
+        [{"transaction_id": str(i), "account_id": "a", "amount": amount, "transaction_type": "purchase",
+          "timestamp": f"2026-01-0{i}T00:00:00"} for i, amount in enumerate([1e20, 2.5, -1e20], 1)], schemas.TRANSACTION)
+    accounts = spark.createDataFrame([{"account_id": "a", "balance": 100.0}] * 2, schemas.ACCOUNT)
+    rows = ledger.running_balances(txn, accounts, hot_rows=hot_rows).orderBy("timestamp").collect()
+    assert [r["closing_balance"] for r in rows] == [-1e20] * 4 + [97.5] * 2
+    assert ledger.latest_balances(txn, accounts).select("transactions", "closing_balance").collect() == [(3, 97.5)]
