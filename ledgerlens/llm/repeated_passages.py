@@ -1,17 +1,16 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
-
-Shared text often starts and ends in the middle of a line, so paragraphs are
-taken where the words themselves decide: a paragraph ends at a word whose hash
-is the least among its neighbours, wherever the passage stands. Paragraphs
-are sets of five-word shingles.
-
-1. Paragraphs that share a MinHash value fall into a common bucket.
-2. Each is compared with the first paragraph of each of its buckets, exactly, on
-   the full shingle sets.
-3. Links between different paragraph texts form components; the document with
-   the smallest ``doc_id`` keeps its copy, the others lose theirs.
-4. Neighbouring paragraphs merge to passages; short ones, such as a common
-   phrase, are left alone.
+"""Passages that repeat across documents, found by runs of words that they share.
+
+A passage counts as repeated if another document has it as well, up to a few
+changed words. Such copies agree in long runs of words between the changes.
+
+1. Samples: of every nine neighbouring runs of eleven words, the one with the
+   least hash is taken. So a stretch of 19 words gives the same sample wherever
+   it stands, and near copies always have one in common.
+2. Around samples that several documents share, every run of eleven words is
+   looked up. Each belongs to the smallest ``doc_id`` that has it. No documents
+   are compared in pairs, so a phrase may be as frequent as it likes.
+3. Shared runs join to passages across changed words as long as the whole can
+   still be alike; short passages, such as a common phrase, are left alone.
 """
 
 from __future__ import annotations
@@ -21,85 +20,135 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import text_hashing as th
-from ledgerlens.llm.banding import bands_for, shared_buckets, with_hubs
-from ledgerlens.operators.components import connected_components
 from ledgerlens.session import materialize, run_folder
 
-SIMILARITY = 0.75
-RECALL = 0.98
-REACH = 5  # words on either side that a paragraph's last word is compared with
+RUN = 11  # words; near copies of MIN_WORDS words or more agree in runs at least this long
+WINDOW = 9  # neighbouring runs of which one is a sample
+AROUND = 64  # words on either side of a shared sample that are looked up
+MAX_GAP = 12  # changed words in a row that a passage may contain
 MIN_WORDS = 25
-BANDS = bands_for(RECALL, SIMILARITY, rows=1)
-_FACTORS = th.seeds(BANDS, 5) | np.uint64(1)
-
-
-def paragraphs(found: th.Words) -> tuple[th.Words, np.ndarray]:
-    """Regroup the words of a block by paragraph; also the text each paragraph belongs to."""
-    text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
-    final = found.first[1:][np.diff(found.first) > 0] - 1
-    order = found.hashes.copy()
-    order[:-1] += found.hashes[1:] * np.uint64(3)
-    order[final] = 0
-    order = th.mix(order)
-    last = np.ones(len(order), bool)
-    for k in range(1, REACH + 1):
-        apart = text[k:] != text[:-k]
-        last[k:] &= (order[k:] < order[:-k]) | apart
-        last[:-k] &= (order[:-k] <= order[k:]) | apart
-    last[final] = True
-    first = np.concatenate([[0], np.flatnonzero(last) + 1])
-    return th.Words(found.starts, found.ends, found.hashes, first), text[first[:-1]]
-
-
-def _numbers(rows: np.ndarray) -> np.ndarray:
-    """The position of each paragraph within its text."""
-    return np.arange(len(rows)) - np.searchsorted(rows, rows)
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+
+def runs(found: th.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the run that starts at each word, and how many words its text has from there on."""
+    left = np.repeat(found.first[1:], np.diff(found.first)) - np.arange(len(found.hashes))
+    hashes = np.zeros(len(left), np.uint64)
+    if len(left) >= RUN:
+        hashes[:len(left) - RUN + 1] = th.mix(th.run_hashes(found.hashes, RUN))
+    return hashes, left
+
+
+def samples(hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Positions of the runs with the least hash among ``WINDOW`` neighbours in the same text."""
+    n = max(0, len(hashes) - WINDOW + 1)
+    least, at = hashes[:n].copy(), np.arange(n)
+    for k in range(1, WINDOW):
+        lower = hashes[k:n + k] < least
+        least[lower] = hashes[k:n + k][lower]
+        at[lower] = np.flatnonzero(lower) + k
+    return np.unique(at[left[:n] >= RUN + WINDOW - 1])
+
+
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in th.blocks(batch.column("text")):
-            found, rows = paragraphs(th.words(block))
-            if not len(rows):
-                continue
-            sets, first = th.shingles(found)
-            ids = batch.column("doc_id").take(pa.array(rows + block.first_row))
-            numbers = pa.array(_numbers(rows).astype(np.int32))
-            for factor in _FACTORS:
-                least = np.minimum.reduceat(sets * factor, first[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(th.mix(least + factor).view(np.int64)), ids, numbers], ["bucket", "doc_id", "paragraph"])
-
-
-def _details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans and shingles of the paragraphs listed in ``wanted``."""
+            found = th.words(block)
+            hashes, left = runs(found)
+            at = samples(hashes, left)
+            rows = np.searchsorted(found.first, at, "right") - 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes[at].view(np.int64)), batch.column("doc_id").take(pa.array(rows + block.first_row)),
+                pa.array((at - found.first[rows]).astype(np.int32))], ["run", "doc_id", "at"])
+
+
+def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run near the word positions listed in ``near``, with its span in characters."""
     for batch in batches:
         for block in th.blocks(batch.column("text")):
-            found, rows = paragraphs(th.words(block))
-            wanted = batch.column("wanted").slice(block.first_row, block.rows)
-            begins = np.searchsorted(rows, np.arange(block.rows))
-            lengths = wanted.value_lengths().to_numpy(zero_copy_only=False)
-            at = np.repeat(begins, lengths) + wanted.flatten().to_numpy()
-            sets, first = th.shingles(found)
+            found = th.words(block)
+            hashes, left = runs(found)
+            near = batch.column("near").slice(block.first_row, block.rows)
+            rows = np.repeat(np.arange(block.rows), near.value_lengths().to_numpy(zero_copy_only=False))
+            middle = found.first[rows] + near.flatten().to_numpy()
+            edges = np.zeros(len(hashes) + 1, np.int64)
+            np.add.at(edges, np.maximum(middle - AROUND, found.first[rows]), 1)
+            np.add.at(edges, np.minimum(middle + AROUND + 1, found.first[rows + 1]), -1)
+            at = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (left >= RUN))
+            rows = np.searchsorted(found.first, at, "right") - 1
             characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
-            a, b = found.first[at], found.first[at + 1]
-            base = characters[block.offsets[rows[at]]]
-            sizes = first[at + 1] - first[at]
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            picked = np.repeat(first[at] - offsets[:-1], sizes) + np.arange(offsets[-1])
-            values = pa.array(sets[picked].view(np.int64))
+            base = characters[block.offsets[rows]]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(rows[at] + block.first_row)), pa.array((at - begins[rows[at]]).astype(np.int32)),
-                pa.array(characters[found.starts[a]] - base), pa.array(characters[found.ends[b - 1]] - base), pa.array(b - a),
-                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values),
-            ], ["doc_id", "paragraph", "start", "end", "words", "shingles"])
+                pa.array(hashes[at].view(np.int64)), batch.column("doc_id").take(pa.array(rows + block.first_row)),
+                *(pa.array(x.astype(np.int32)) for x in (
+                    at - found.first[rows], characters[found.starts[at]] - base, characters[found.ends[at + RUN - 1]] - base)),
+            ], ["run", "doc_id", "at", "start", "end"])
+
+
+def joined(at: np.ndarray) -> list[tuple[int, int]]:
+    """Join shared runs, given by their sorted word positions, to passages; the first and last index of each.
+
+    Passages join across a gap if they can be 0.75 alike as a whole (Jaccard
+    similarity of five-word shingles): of those, a gap breaks its length and
+    four more here, and at least four in the other document.
+    """
+    breaks = np.flatnonzero(np.diff(at) > 1)
+    done: list[tuple[int, int, int, int]] = []
+    for first, last in zip([0, *(breaks + 1).tolist()], [*breaks.tolist(), len(at) - 1]):
+        done.append((first, last, int(at[last] - at[first]) + RUN - 4, 0))
+        while len(done) > 1:
+            (a, b, shared, broken), (c, d, more, also) = done[-2:]
+            gap = int(at[c] - at[b]) - RUN
+            shared, broken = shared + more, broken + also + max(gap + 4, 0) + 4
+            if gap > MAX_GAP or shared < 3 * broken:
+                break
+            done[-2:] = [(a, d, shared, broken)]
+    return [(first, last) for first, last, _, _ in done]
+
+
+def passages(doc_id: int, at: np.ndarray, source: np.ndarray, min_words: int) -> list[tuple[int, int, int, bool]]:
+    """First and last word position of a document's passages, their source, and whether they are removed."""
+    found, rest = [], np.ones(len(at), bool)
+    for removed in (True, False):
+        chosen = np.flatnonzero(source != doc_id if removed else rest)
+        for first, last in joined(at[chosen]) if len(chosen) else []:
+            own = chosen[first:last + 1]
+            a, b = at[own[0]], at[own[-1]]
+            if b - a + RUN >= min_words and (removed or (source[own] == doc_id).any()):
+                found.append((own[0], own[-1], doc_id if not removed else source[own].min(), removed))
+                if removed:
+                    rest[np.searchsorted(at, a - RUN, "right"):np.searchsorted(at, b + RUN)] = False
+    return found
+
+
+def _passages(min_words: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(batch.column("runs").value_lengths().to_numpy(zero_copy_only=False))
+            fields = batch.column("runs").flatten()
+            at, start, end, source = (fields.field(c).to_numpy() for c in ("at", "start", "end", "source"))
+            rows = []
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends):
+                order = a + np.argsort(at[a:b])
+                rows += [(doc_id, start[order[i]], end[order[k]], at[order[k]] - at[order[i]] + RUN, origin, removed)
+                         for i, k, origin, removed in passages(doc_id, at[order], source[order], min_words)]
+            columns = list(zip(*rows)) or [()] * 6
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.array(c, np.int64)) for c in columns[:5]), pa.array(columns[5], pa.bool_())],
+                ["doc_id", "start", "end", "words", "source_doc_id", "removed"])
+    return find
+
+
+def _in_several_documents(found: DataFrame) -> DataFrame:
+    """``run, source``: the runs that more than one document has, and the smallest ``doc_id`` of each."""
+    return (found.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("other"))
+            .where("source != other").select("run", "source"))
 
 
 def repeated_passages(documents: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of at least ``min_words`` words that stand in more than one document.
+    """Passages of at least ``min_words`` words (19 or more) that stand in more than one document.
 
     ``documents`` needs ``doc_id`` (long, one row each) and ``text``; other
     columns are ignored, and rows with a null id, a null text or no words have
@@ -107,45 +156,19 @@ def repeated_passages(documents: DataFrame, folder: str, min_words: int = MIN_WO
     to ``end`` in characters, its ``words``, ``source_doc_id`` (the smallest
     ``doc_id`` with any of the passage's text) and ``removed``, which is false
     in the document that keeps its copy. Repeats inside one document alone do
-    not count. Paragraphs are alike at a Jaccard similarity of 0.75 or more.
+    not count. Copies may differ in some words, as long as they have a Jaccard
+    similarity of 0.75 or more. A passage starts and ends with eleven words or
+    more that agree; its parts may stand in different documents.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    keyed = texts.mapInArrow(_keys, "bucket long, doc_id long, paragraph int")
-    members = shared_buckets(keyed, folder).select("bucket", F.struct("doc_id", "paragraph").alias("at"))
-    pairs = materialize(with_hubs(members, "at").where("at.doc_id != hub.doc_id").select("at", "hub").distinct(),
-                        f"{folder}/pairs")
-    wanted = (pairs.select("at").union(pairs.select("hub")).distinct()
-              .groupBy("at.doc_id").agg(F.sort_array(F.collect_list("at.paragraph")).alias("wanted")))
-    details = texts.join(materialize(wanted, f"{folder}/wanted"), "doc_id").mapInArrow(
-        _details, "doc_id long, paragraph int, start long, end long, words long, shingles array<long>")
-    details = details.withColumn("shingles", F.sort_array(F.array_distinct("shingles")))
-    details = materialize(details.withColumn("content", F.xxhash64("shingles")), f"{folder}/details")
-
-    side = {s: details.select(F.struct("doc_id", "paragraph").alias(s), F.col("content").alias(f"{s}_content"),
-                              F.col("shingles").alias(f"{s}_shingles")) for s in ("at", "hub")}
-    shared = F.size(F.array_intersect("at_shingles", "hub_shingles"))
-    union = F.size("at_shingles") + F.size("hub_shingles") - shared
-    links = (pairs.join(side["at"].drop("at_shingles"), "at").join(side["hub"].drop("hub_shingles"), "hub")
-             .where("at_content != hub_content").select("at_content", "hub_content").distinct())
-    for s in ("at", "hub"):
-        links = links.join(details.groupBy(F.col("content").alias(f"{s}_content")).agg(
-            F.first("shingles").alias(f"{s}_shingles")), f"{s}_content")
-    links = links.where(100 * shared >= 100 * SIMILARITY * union)
-    components = connected_components(links, "at_content", "hub_content", f"{folder}/components")
-
-    grouped = details.drop("shingles").join(
-        components.withColumnRenamed("node", "content"), "content", "left").withColumn(
-        "component", F.coalesce("component", "content"))
-    sources = grouped.groupBy("component").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("other"))
-    repeated = (grouped.join(sources.where("source != other"), "component")
-                .withColumn("removed", F.col("doc_id") != F.col("source")))
-    place = Window.partitionBy("doc_id", "removed").orderBy("paragraph")
-    return (repeated.withColumn("run", F.col("paragraph") - F.row_number().over(place))
-            .groupBy("doc_id", "removed", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min("source").alias("source_doc_id"))
-            .where(F.col("words") >= min_words)
-            .select("doc_id", "start", "end", "words", "source_doc_id", "removed"))
+    sampled = texts.mapInArrow(_samples, "run long, doc_id long, at int")
+    shared = materialize(_in_several_documents(sampled), f"{folder}/shared-samples")
+    near = sampled.join(shared, "run", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("near"))
+    around = materialize(texts.join(materialize(near, f"{folder}/near"), "doc_id").mapInArrow(
+        _runs_around, "run long, doc_id long, at int, start int, end int"), f"{folder}/runs")
+    found = around.join(materialize(_in_several_documents(around), f"{folder}/shared-runs"), "run")
+    return (found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "start", "end", "source")).alias("runs"))
+            .mapInArrow(_passages(min_words), "doc_id long, start long, end long, words long, source_doc_id long, removed boolean"))
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

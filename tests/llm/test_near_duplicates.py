@@ -88,3 +88,22 @@ def test_passages(spark):
     assert left[:33] == prose("c", 33).split() and left[-80:] == prose("d", 80).split() and len(left) < 113 + 30
     empty = repeated_passages(df.limit(0), run_folder(spark, "test"))
     assert empty.count() == 0 and without_passages(df, empty).count() == len(rows)
+
+
+def test_passages_with_changed_words(spark):
+    rng, rows, least = random.Random(3), [], {}
+    for k in range(60):
+        n, changes = rng.choice([(25, 0), (39, 1), (51, 0), (60, 1), (100, 2)])
+        passage = [f"p{k}_{i}" for i in range(n)]
+        copy = list(passage)
+        for c in range(changes):
+            copy[(c + 1) * n // (changes + 1)] = "changed"
+        for doc_id, words in ((2 * k, passage), (2 * k + 1, copy)):
+            around = [[f"{side}{doc_id}_{i}" for i in range(rng.randrange(60))] for side in "ab"]
+            rows.append((doc_id, " ".join(around[0] + words + around[1])))
+            least[doc_id] = (" ".join(words), 2 * k, doc_id % 2 == 1)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(df, run_folder(spark, "test")).collect()
+    texts = dict(rows)
+    assert {r.doc_id: (texts[r.doc_id][r.start:r.end], r.source_doc_id, r.removed) for r in found} == least
+    assert len(found) == len(rows)
