@@ -107,3 +107,18 @@ def test_passages_with_changed_words(spark):
     texts = dict(rows)
     assert {r.doc_id: (texts[r.doc_id][r.start:r.end], r.source_doc_id, r.removed) for r in found} == least
     assert len(found) == len(rows)
+
+
+def test_passages_beside_frequent_phrases(spark):
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    phrases = [prose(name, 13) for name in "xyz"]
+    passage = " ".join(phrases)
+    rows = [(i, f"{prose(f'a{i}_', 40)} {phrase} {prose(f'b{i}_', 40)}") for i, phrase in enumerate(phrases)]
+    rows += [(10, f"{prose('c', 50)} {passage} {prose('d', 9)}"), (11, f"{passage} {prose('e', 70)}")]
+    # a document that has a variant of the passage before the passage itself
+    twice = prose("t", 40)
+    rows += [(20, f"{twice.replace('t7 ', 'u ').replace('t21 ', 'u ')} {prose('f', 30)} {twice}"), (21, f"{twice} {prose('g', 30)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, dict(rows)[r.doc_id][r.start:r.end]) for r in repeated_passages(df, run_folder(spark, "test")).collect()}
+    assert {(10, passage), (11, passage), (20, twice), (21, twice)} <= found
+    assert {doc_id for doc_id, _ in found} == {10, 11, 20, 21}
