@@ -4,10 +4,14 @@ A text is brought to canonical form (lower case, one spelling for equivalent
 words, no punctuation, no copyright lines) and hashed as a whole. Equal digests
 mean equal licence texts. Both the entire text of a document and each of its
 lines are looked up, since most documents state their licence in one line.
+Full texts are known in their usual forms, such as with and without the title.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Spellings that mean the same in a licence, each with the form used instead.
@@ -39,6 +43,48 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+# Licences in the folder licence_texts, each with the number of lines of its title.
+TITLE_LINES = {
+    "Apache-2.0": 3, "BSD-2-Clause": 1, "BSD-3-Clause": 1, "CC0-1.0": 2, "GPL-2.0": 2, "GPL-3.0": 2, "LGPL-2.0": 2,
+    "LGPL-2.1": 2, "LGPL-3.0": 2, "MPL-1.1": 2, "MPL-2.0": 1,
+}
+# Other titles in use.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The 2-Clause BSD License", "BSD License"],
+    "BSD-3-Clause": ["The 3-Clause BSD License", "BSD License"],
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Words that follow "copyright" in the sentences of licences, where a line may start with it.
+_IN_SENTENCES = ("holders?|owners?|ownership|notices?|laws?|lines?|disclaimers?|interests?|permissions?|licenses?|treaty|"
+                 "treaties|statements?|patents?|doctrines|rights?|protection|like|and|or|the|those|on|in|if|is|are|also|to|for|of")
+COPYRIGHT_LINE = ("^((c |copyright )+([0-9]{4}|c [0-9]{4})|(c )?copyright c( |$)"
+                  f"|(c )?copyright (?!({_IN_SENTENCES})( |$)))")
+
+
+def usual_forms(name: str, title: str, body: str) -> list[tuple[str, str]]:
+    """A full licence text with and without its title, a reservation of rights, list numbers and what follows its terms."""
+    bodies = {body, body.replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")} if "BSD" in name else {body}
+    if END_OF_TERMS in body:
+        terms = body[:body.index(END_OF_TERMS)]
+        bodies |= {terms, terms + END_OF_TERMS}
+    titles = {"", title, *TITLES.get(name, [])}
+    return [(name, "\n".join(parts)) for parts in product(sorted(titles), ("", "All rights reserved."), sorted(bodies))]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    found = [form for name, text in KNOWN_TEXTS if len(text) > 500 for form in usual_forms(name, "", text)]
+    for name, n in TITLE_LINES.items():
+        text = (files(__package__) / "licence_texts" / f"{name}.txt").read_text("utf-8")
+        lines = [line.strip() for line in text.splitlines() if line.strip()]
+        found += usual_forms(name, "\n".join(lines[:n]), "\n".join(lines[n:]))
+    return found
+
+
+KNOWN_TEXTS += _full_texts()
+
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line; lines left empty and copyright lines are dropped."""
@@ -47,7 +93,7 @@ def canonical_lines(text: Column) -> Column:
         text = F.replace(text, F.lit(spelling), F.lit(instead))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\n]+", " "), " ?\n ?")
     return F.filter(F.transform(lines, lambda line: F.trim(line)),
-                    lambda line: (line != "") & ~line.rlike("^(c |copyright )+([0-9]{4}|c [0-9]{4})"))
+                    lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
 def digests(lines: Column) -> Column:
