@@ -81,7 +81,7 @@ def byte_pair_side(file: bytes) -> Side:
     def encode(text: str) -> np.ndarray:
         if len(text) >= LONG_SPACE and blank.search(text):
             return np.array(plain.encode(" " + text, add_special_tokens=False).ids, np.uint32)
-        return fast.encode_to_numpy(" " + text, disallowed_special=())
+        return np.array(fast.encode_ordinary(" " + text), np.uint32)
 
     return Side(encode, _table({i: token for token, i in ranks.items()}))
 
