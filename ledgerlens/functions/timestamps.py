@@ -38,3 +38,9 @@ def format_timestamp(c: Column | str) -> Column:
 def format_date(c: Column | str) -> Column:
     """Date to ``yyyy-MM-dd`` text."""
     return F.date_format(as_col(c), "yyyy-MM-dd")
+
+
+def micros(c: Column | str) -> Column:
+    """Wall-clock time as microseconds since 1970, whatever the session's time zone."""
+    since = as_col(c) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
