@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.operators import enrich
 from ledgerlens.operators import rules as R
-from ledgerlens.plans import screening
+from ledgerlens.plans import messages, screening
 from ledgerlens.session import run_folder
-from ledgerlens.sources.landed import LandedTables
-from ledgerlens.sources.topics import stream_envelope_files
-from ledgerlens.streaming import dedup, ingest
+from ledgerlens.sources.landed import LandedTables, read_landed
+from ledgerlens.sources.topics import (
+    kafka_envelope_stream, stream_envelope_files, to_topic_messages, write_to_kafka, write_to_store,
+)
+from ledgerlens.streaming import current, daily, dedup, ingest
 from ledgerlens.streaming.screening import flag_stream
 
 # A pattern, because a stream over a plain path takes a file for a missing folder.
@@ -133,6 +136,77 @@ def screen_from_topics_end_to_end(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(f"{out}/flagged")
 
 
+RECORD_KEYS = {schemas.CUSTOMERS_TOPIC: "customer_id", schemas.ACCOUNTS_TOPIC: "account_id",
+               schemas.TRANSACTIONS_TOPIC: "transaction_id"}
+
+
+def keep_current_records(spark: SparkSession, envelope: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Bring the current customers, accounts and transactions below ``out`` up to date, and return them."""
+    ingest.await_all(spark, [
+        current.start_current(envelope, topic, schema, RECORD_KEYS[topic], f"{out}/{schemas.SINK_NAMES[topic]}",
+                              f"{out}/{schemas.SINK_NAMES[topic]}_checkpoint")
+        for topic, schema in schemas.TOPIC_SCHEMAS.items()])
+    return {schemas.SINK_NAMES[topic]: current.read_current(spark, f"{out}/{schemas.SINK_NAMES[topic]}", schema)
+            for topic, schema in schemas.TOPIC_SCHEMAS.items()}
+
+
+def current_records_from_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per customer, account and transaction; re-sent records replace older ones."""
+    tables = keep_current_records(spark, message_stream(spark, folder), run_folder(spark, "current"))
+    return ingest.union_sinks(tables, [("record_id", schemas.S), *_FULL_COLUMNS])
+
+
+def flag_with_recomputed_threshold_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction messages above their own day's 95th percentile, each day screened after it has closed."""
+    out = run_folder(spark, "daily")
+    ingest.await_all(spark, [daily.land_by_day(message_stream(spark, folder), out)])
+    daily.screen_days(spark, out, run=0)
+    return daily.read_flagged(spark, out)
+
+
+def start_live_join(envelope: DataFrame, out: str, available_now: bool = True):
+    """Append wide rows to ``out/wide`` as soon as a transaction, its account and its customer have all arrived.
+
+    The join keeps every row it has read in its state, because a partner may
+    arrive at any time later.
+    """
+    tables = [ingest.decoded(envelope, t, schemas.TOPIC_SCHEMAS[t])
+              for t in (schemas.TRANSACTIONS_TOPIC, schemas.ACCOUNTS_TOPIC, schemas.CUSTOMERS_TOPIC)]
+    return ingest.start_sink(enrich.denormalize(*tables), f"{out}/wide", f"{out}/wide_checkpoint", available_now)
+
+
+def late_accounts_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table built live from the topics, however late accounts and customers arrive."""
+    out = run_folder(spark, "live-join")
+    ingest.await_all(spark, [start_live_join(message_stream(spark, folder), out)])
+    return ingest.read_sink(spark, f"{out}/wide", schemas.WIDE)
+
+
+def republish_and_reland_tables(spark: SparkSession, folder: str, bootstrap_servers: str = "localhost:9092",
+                                topics: dict[str, str] | None = None, use_broker: bool = False) -> DataFrame:
+    """Publish the three landed tables to their topics and land them again from there.
+
+    ``topics`` gives the topic of ``customers``, ``accounts`` and
+    ``transactions``. Without ``use_broker`` the messages go through a folder
+    of files instead of the Kafka server at ``bootstrap_servers``.
+    """
+    out = run_folder(spark, "republish")
+    names = {**{sink: topic for topic, sink in schemas.SINK_NAMES.items()}, **(topics or {})}
+    landed = read_landed(spark, folder)
+    for sink, topic in names.items():
+        rows = to_topic_messages(getattr(landed, sink), topic)
+        if use_broker:
+            write_to_kafka(rows, bootstrap_servers)
+        else:
+            write_to_store(rows, f"{out}/store")
+    envelope = (kafka_envelope_stream(spark, bootstrap_servers, names.values()) if use_broker
+                else stream_envelope_files(spark, f"{out}/store"))
+    kinds = {sink: schemas.TOPIC_SCHEMAS[topic] for topic, sink in schemas.SINK_NAMES.items()}
+    routes = [ingest.Route(names[sink], kinds[sink], f"{out}/{sink}", f"{out}/{sink}_checkpoint") for sink in names]
+    ingest.await_all(spark, ingest.fan_out(envelope, routes))
+    return ingest.union_sinks({sink: ingest.read_sink(spark, r.sink, r.schema) for sink, r in zip(names, routes)}, _FULL_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect) over views named after the landed tables:
 # the final landed or flagged tables equal these batch statements.
 
@@ -200,3 +274,49 @@ def _end_to_end_sql() -> str:
 
 
 END_TO_END_FLAGGED_SQL = _end_to_end_sql()
+
+
+def _current_sql() -> str:
+    parts = []
+    for topic, schema in schemas.TOPIC_SCHEMAS.items():
+        fields, key = ", ".join(f'{messages._field_sql(f)} AS "{f.name}"' for f in schema.fields), RECORD_KEYS[topic]
+        parts.append(f"""
+SELECT '{schemas.SINK_NAMES[topic]}' AS sink, {key} AS record_id, {_all_columns_sql(schema)}
+FROM (SELECT first_written, {fields}
+      FROM (SELECT min(("timestamp", "partition", "offset")) AS first_written,
+              CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                   THEN CAST(decode(value) AS JSON) END AS j
+            FROM topic_messages WHERE topic = '{topic}' GROUP BY value))
+WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY first_written DESC) = 1
+""")
+    return "UNION ALL".join(parts)
+
+
+def _all_columns_sql(schema) -> str:
+    return ", ".join(f'"{c}"' if c in schema.fieldNames() else f'CAST(NULL AS {_duck_type(t)}) AS "{c}"'
+                     for c, t in _FULL_COLUMNS)
+
+
+def _relanded_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{schemas.SINK_NAMES[topic]}' AS sink, {_all_columns_sql(schema)} FROM bank_{schemas.SINK_NAMES[topic]}"
+        for topic, schema in schemas.TOPIC_SCHEMAS.items())
+
+
+CURRENT_RECORDS_SQL = _current_sql()
+RELANDED_TABLES_SQL = _relanded_sql()
+
+DAILY_FLAGGED_SQL = f"""
+WITH d AS (SELECT *, "timestamp" AS ts_text FROM ({messages.DECODED_TRANSACTIONS_SQL})),
+t AS (SELECT *, CAST({messages._TXN_TS} AS DATE) AS day, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM d),
+q AS (SELECT day, quantile_cont(a, 0.95) AS threshold FROM t WHERE day IS NOT NULL GROUP BY day)
+SELECT "partition", "offset", transaction_id, account_id, day, amount, threshold FROM t JOIN q USING (day) WHERE a > threshold
+"""
+
+LIVE_WIDE_SQL = f"""
+WITH bank_transactions AS ({_decoded_sql(schemas.TRANSACTIONS_TOPIC, schemas.TRANSACTION)}),
+bank_accounts AS ({_decoded_sql(schemas.ACCOUNTS_TOPIC, schemas.ACCOUNT)}),
+bank_customers AS ({_decoded_sql(schemas.CUSTOMERS_TOPIC, schemas.CUSTOMER)}),
+wide AS ({screening.WIDE_ROWS_SQL})
+SELECT * FROM wide
+"""

@@ -88,3 +88,14 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .save())
+
+
+def write_to_store(messages: DataFrame, path: str) -> None:
+    """Publish ``(topic, key, value)`` rows to a folder of files that :func:`stream_envelope_files` reads.
+
+    The folder stands in for a broker: it keeps every message, can be read from
+    the start any number of times, and takes more messages later.
+    """
+    have = {"topic": F.col("topic"), "key": F.col("key"), "value": F.col("value").cast("binary")}
+    (messages.select(*[have.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ENVELOPE.fields])
+     .write.mode("append").parquet(path))

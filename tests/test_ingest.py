@@ -20,6 +20,10 @@ CASES = [
     (P.stream_flag_fixed_threshold, P.STREAM_FLAGGED_SQL),
     (P.screen_from_topics_end_to_end, P.END_TO_END_FLAGGED_SQL),
     (P.deduplicate_redelivered_messages_stream, FIRST_COPIES_SQL),
+    (P.current_records_from_topics, P.CURRENT_RECORDS_SQL),
+    (P.flag_with_recomputed_threshold_per_day, P.DAILY_FLAGGED_SQL),
+    (P.late_accounts_join_stream, P.LIVE_WIDE_SQL),
+    (P.republish_and_reland_tables, P.RELANDED_TABLES_SQL),
 ]
 
 
