@@ -129,6 +129,7 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
     run_keys = ["account_id", "_run"]
     base = materialize(matches.withColumn("_h", hash_column("transaction_id", seed)),
                        f"{work}/matches")
+    hot = ledger.hot_runs(base, run_keys)
     marked = mark_first(base, rate, "_h", "transaction_id")
 
     h = F.col("_h")
@@ -160,20 +161,21 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
     zero = F.lit(0).cast("bigint")
     # Balances with every drain at zero: for a drain row, the balance before
     # it, short of the earlier drains.
-    before_drains = materialize(ledger.with_balances(ledger.running(
+    before_drains = ledger.with_balances(ledger.running(
         rewritten.withColumns({
             "_credit": credit,
             "_amt": F.when(drain, zero).otherwise(amount_c),
             "_delta": F.when(drain, zero)
                        .when(credit, amount_c if credits_add else zero).otherwise(-amount_c),
-        }), run_keys), F.col("balance")), f"{work}/before_drains")
+        }), run_keys, hot), F.col("balance"))
     drains_in = (before_drains.where(drain)
                  .select(*run_keys, "seq",
                          cents("closing_balance").alias("_before_c"),
                          (F.lit(9000) + F.col("_u") % 1001).alias("_share")))
     key_types = {f.name: f.dataType for f in drains_in.schema.fields}
-    drains = (drains_in.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq")
-              .mapInPandas(_fold_drains(run_keys), _drain_schema(run_keys, key_types)))
+    # only the drains themselves, about a hundredth of the rows, are written
+    drains = materialize(drains_in.repartition(*run_keys).sortWithinPartitions(*run_keys, "seq")
+                         .mapInPandas(_fold_drains(run_keys), _drain_schema(run_keys, key_types)), f"{work}/drains")
 
     with_drains = (before_drains.join(drains, [*run_keys, "seq"], "left")
                    .withColumn("_final_c", F.when(drain, F.col("_drain_c")).otherwise(F.col("_new_c")))
@@ -185,7 +187,7 @@ def label(transactions: DataFrame, accounts: DataFrame, work: str,
             "_credit": credit,
             "_amt": final_c,
             "_delta": F.when(credit, final_c if credits_add else zero).otherwise(-final_c),
-        }), run_keys), F.col("balance"))
+        }), run_keys, hot), F.col("balance"))
     return final.select(
         "transaction_id", "account_id", F.col("account_type_acct").alias("account_type"),
         "timestamp", "amount", "transaction_type", "merchant", "location", "is_foreign",

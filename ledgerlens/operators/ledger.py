@@ -18,23 +18,13 @@ closing + amount otherwise. A null or NaN amount counts as 0; a null
 starting balance makes both balances null.
 
 **Scale.** A running sum is a window ordered within an account, and one
-account may hold a large share of all rows. A single window partitioned by
-account would hand that account to one task, so accounts with more than a
-bound of rows (found by a partial count) are summed in two levels instead:
-
-1. rows are cut into chunks that respect the order: spans of event time
-   sized so each holds about the row bound, and for rows without a time a
-   prefix of the transaction id;
-2. a partial aggregation totals each (account, chunk) and a small window
-   over those totals gives each chunk's offset (the sum of all earlier
-   chunks);
-3. the row-level window runs within each (account, chunk) only and adds the
-   offset.
-
-The busiest account is then spread over as many tasks as it has chunks.
-The changes to a balance do not depend on where it starts, so the sums run
-once per account id over the transactions alone, before the join with the
-account rows; each matching account row then adds its own starting balance.
+account may hold a large share of all rows. Accounts with more than a bound of
+rows are found by a partial count, and their rows are summed in sorted ranges
+instead (:mod:`ledgerlens.operators.running_totals`), so even a burst within one
+minute is spread over several tasks. The changes to a balance do not depend on
+where it starts, so the sums run once per account id over the transactions
+alone, before the join with the account rows; each matching account row then
+adds its own starting balance.
 """
 
 from __future__ import annotations
@@ -44,12 +34,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import cents, from_cents
 from ledgerlens.functions.timestamps import parse_wallclock
+from ledgerlens.operators.running_totals import running_totals
+from ledgerlens.session import materialize, run_folder
 
 CREDIT_TYPES = ("deposit", "payment")
 
-_CHUNK = ["_c1", "_c2", "_c3"]
-_LAST_CHUNK = 2**62
-
 
 # Rows of a run are ordered by event time, transaction id and amount; rows
 # still tied are put in a fixed order by the remaining landed fields, so a
@@ -86,93 +75,43 @@ def prepare_transactions(transactions: DataFrame, credits_add: bool = False) ->
                           "_credit": credit, "_delta": change}))
 
 
-def _minute_of_epoch() -> Column:
-    t = F.col("_t")
-    return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
-            * 1440 + F.hour(t) * 60 + F.minute(t))
-
-
-def _chunks(width: Column, id_prefix: int) -> dict[str, Column]:
-    """Chunk keys that sort like the run order: ``width`` minutes of event
-    time, then, for rows without a time, a prefix of the transaction id."""
-    t = F.col("_t")
-    tid = F.col("transaction_id")
-    return {
-        "_c1": F.when(t.isNotNull(), F.floor(_minute_of_epoch() / width))
-                .otherwise(F.lit(_LAST_CHUNK)).cast("bigint"),
-        "_c2": F.when(t.isNull() & tid.isNull(), F.lit(1)).otherwise(F.lit(0)),
-        "_c3": F.when(t.isNull(), F.coalesce(F.substring(tid, 1, id_prefix), F.lit("")))
-                .otherwise(F.lit("")),
-    }
+HOT_RUN_ROWS = 1_000_000
 
 
-HOT_RUN_ROWS = 1_000_000
+def hot_runs(rows: DataFrame, run_keys: list[str], hot_rows: int = HOT_RUN_ROWS) -> DataFrame | None:
+    """The keys of runs with more than ``hot_rows`` rows, at most ``n / hot_rows`` of them; None if there are none."""
+    keys = materialize(rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"))
+                       .where(F.col("_run_rows") > hot_rows).select(*run_keys),
+                       f"{run_folder(rows.sparkSession, 'running')}/hot-runs")
+    return None if keys.isEmpty() else keys
 
 
-def running(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None = None,
-            id_prefix: int = 2, hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
+def running(rows: DataFrame, run_keys: list[str], hot: DataFrame | None, ranges: int | None = None) -> DataFrame:
     """Running sums of ``_delta`` within each run, in event-time order.
 
-    ``rows`` carries the run key columns, ``_t``, ``_delta``, ``transaction_id``
-    and ``amount`` (see :func:`prepare_transactions`). Adds ``_rel`` (the sum
-    of changes up to and including the row, in cents) and ``seq`` (the row's
-    zero-based position in its run).
-
-    A partial count per run finds the hot runs, those with more than
-    ``hot_rows`` rows; there are at most ``n / hot_rows`` of them, so their
-    keys are broadcast. Other runs take one window each. Hot runs take the
-    two-level prefix sum of the module notes, spread over chunks of event
-    time about ``hot_rows`` rows long: each run's chunk width is its time span
-    times ``hot_rows`` over its row count (or ``chunk_minutes`` when given).
-    The span is that of the middle nine tenths of the rows, so a stray date
-    far from the others does not widen the chunks.
+    ``rows`` carries the run key columns and those that order a run (see
+    :func:`prepare_transactions`). Adds ``_rel`` (the sum of changes up to and
+    including the row, in cents) and ``seq`` (the row's zero-based position in
+    its run). The runs that ``hot`` lists (see :func:`hot_runs`) are spread over
+    sorted ranges.
     """
-    cold, hot, _ = _running_parts(rows, run_keys, chunk_minutes, id_prefix, hot_rows)
-    return cold.unionByName(hot)
-
-
-def _running_parts(rows: DataFrame, run_keys: list[str], chunk_minutes: int | None, id_prefix: int,
-                   hot_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The running sums of ordinary runs, those of hot runs, and the keys of the hot runs."""
-    minute = F.when(F.col("_t").isNotNull(), _minute_of_epoch())
-    per_run = rows.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run_rows"),
-                                          F.percentile_approx(minute, [0.05, 0.95], 1000).alias("_middle"))
-    span = F.coalesce((F.col("_middle")[1] - F.col("_middle")[0] + 1) / 0.9, F.lit(1))
-    width = (F.lit(chunk_minutes) if chunk_minutes else
-             F.greatest(F.lit(1), F.floor(span * hot_rows / F.col("_run_rows"))))
-    hot_keys = (per_run.where(F.col("_run_rows") > F.lit(hot_rows))
-                .select(*run_keys, width.cast("bigint").alias("_width")))
-    marked = rows.join(F.broadcast(hot_keys), run_keys, "left")
-    cold = marked.where(F.col("_width").isNull()).drop("_width")
-    hot = marked.where(F.col("_width").isNotNull())
+    cold, busy = _running_parts(rows, run_keys, hot, ranges)
+    return cold if busy is None else cold.unionByName(busy)
+
 
+def _running_parts(rows: DataFrame, run_keys: list[str], hot: DataFrame | None, ranges: int | None
+                   ) -> tuple[DataFrame, DataFrame | None]:
+    """The running sums of ordinary runs, and those of hot runs, if any."""
+    cold = rows if hot is None else rows.join(F.broadcast(hot), run_keys, "left_anti")
     whole = (Window.partitionBy(*run_keys).orderBy(*order_columns())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cold_ran = cold.withColumns({"_rel": F.sum("_delta").over(whole),
                                  "seq": (F.row_number().over(whole) - 1).cast("bigint")})
-    return cold_ran, _chunked_running(hot, run_keys, id_prefix), hot_keys.select(*run_keys)
-
-
-def _chunked_running(rows: DataFrame, run_keys: list[str], id_prefix: int) -> DataFrame:
-    chunked = rows.withColumns(_chunks(F.col("_width"), id_prefix)).drop("_width")
-    totals = (chunked.groupBy(*run_keys, *_CHUNK)
-              .agg(F.sum("_delta").alias("_chunk_delta"), F.count(F.lit(1)).alias("_chunk_rows")))
-    before = (Window.partitionBy(*run_keys).orderBy(*_CHUNK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        *run_keys, *_CHUNK,
-        F.coalesce(F.sum("_chunk_delta").over(before), F.lit(0)).alias("_off"),
-        F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_off_rows"))
-
-    within = (Window.partitionBy(*run_keys, *_CHUNK).orderBy(*order_columns())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ran = (chunked.join(offsets, [*run_keys, *_CHUNK])
-           .withColumns({"_cum": F.sum("_delta").over(within),
-                         "_rn": F.row_number().over(within)}))
-    return ran.withColumns({
-        "_rel": F.col("_off") + F.col("_cum"),
-        "seq": (F.col("_off_rows") + F.col("_rn") - 1).cast("bigint"),
-    }).drop(*_CHUNK, "_off", "_off_rows", "_cum", "_rn")
+    if hot is None:
+        return cold_ran, None
+    busy = running_totals(rows.join(F.broadcast(hot), run_keys, "left_semi"), run_keys, order_columns(),
+                          run_folder(rows.sparkSession, "running"), {"_rel": F.col("_delta"), "_place": F.lit(1)}, ranges=ranges)
+    return cold_ran, busy.withColumn("seq", (F.col("_place") - 1).cast("bigint")).drop("_place")
 
 
 def with_balances(rows: DataFrame, start: Column) -> DataFrame:
@@ -189,8 +128,7 @@ def with_balances(rows: DataFrame, start: Column) -> DataFrame:
 
 
 def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool = False,
-                 chunk_minutes: int | None = None, id_prefix: int = 2,
-                 hot_rows: int = HOT_RUN_ROWS) -> DataFrame:
+                 hot_rows: int = HOT_RUN_ROWS, ranges: int | None = None) -> DataFrame:
     """Every (transaction row, account row) match with recomputed balances.
 
     Returns the transaction columns (reported balances renamed
@@ -204,14 +142,17 @@ def balance_runs(transactions: DataFrame, accounts: DataFrame, credits_add: bool
     sums are computed once per account id, straight from the transactions,
     and each matching account row then adds its own starting balance. The few
     account rows of hot accounts are broadcast, so that the rows of a hot
-    account stay spread over its chunks.
+    account stay spread over tasks.
     """
     txn = prepare_transactions(transactions.withColumnsRenamed(_REPORTED), credits_add)
-    cold, hot, hot_keys = _running_parts(txn, ["account_id"], chunk_minutes, id_prefix, hot_rows)
+    hot_keys = hot_runs(transactions.where("account_id is not null"), ["account_id"], hot_rows)
+    cold, hot = _running_parts(txn, ["account_id"], hot_keys, ranges)
     acct_fields = [c for c in accounts.columns if c != "account_id"]
     starts = accounts.select("account_id", F.struct(*acct_fields).alias("_acct"))
-    hot_starts = starts.join(F.broadcast(hot_keys), "account_id", "left_semi")
-    matched = cold.join(starts, "account_id").unionByName(hot.join(F.broadcast(hot_starts), "account_id"))
+    matched = cold.join(starts, "account_id")
+    if hot is not None:
+        hot_starts = starts.join(F.broadcast(hot_keys), "account_id", "left_semi")
+        matched = matched.unionByName(hot.join(F.broadcast(hot_starts), "account_id"))
     renames = {"account_type": "account_type_acct", "created_at": "created_at_acct"}
     out = with_balances(matched, F.col("_acct.balance"))
     return out.select(

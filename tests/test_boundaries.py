@@ -116,20 +116,34 @@ def test_balance_example(spark, credits_add, expected):
     assert [(o, c) for _, o, c in got] == [(float(o), float(c)) for o, c in expected]
 
 
-@pytest.mark.parametrize("chunk_minutes,hot_rows", [(1, 0), (60, 0), (10**9, 0), (None, 5)])
-def test_balances_split_across_chunks_match_one_window(spark, sf01, chunk_minutes, hot_rows):
-    # accounts sent down the two-level path equal one window per account
+@pytest.mark.parametrize("ranges,hot_rows", [(1, 0), (7, 0), (40, 0), (None, 5)])
+def test_balances_split_across_ranges_match_one_window(spark, sf01, ranges, hot_rows):
+    # accounts whose rows are summed in sorted ranges equal one window per account
     from ledgerlens.sources.landed import read_landed
     t = read_landed(spark, sf01)
     txn = ledger.prepare_transactions(t.transactions.withColumnsRenamed(ledger._REPORTED))
-    chunked = ledger.running(txn, ["account_id"], chunk_minutes=chunk_minutes,
-                             hot_rows=hot_rows)
-    whole = ledger.running(txn, ["account_id"], hot_rows=10**12)
+    chunked = ledger.running(txn, ["account_id"], ledger.hot_runs(txn, ["account_id"], hot_rows), ranges)
+    whole = ledger.running(txn, ["account_id"], None)
     a = sorted(chunked.select("transaction_id", "account_id", "seq", "_rel").collect())
     b = sorted(whole.select("transaction_id", "account_id", "seq", "_rel").collect())
     assert a == b
 
 
+def test_a_burst_within_one_minute_is_spread_over_tasks(spark):
+    """500 made-up rows of one account within a minute, many at the same instant."""
+    from ledgerlens.operators.running_totals import running_totals
+    from ledgerlens.session import run_folder
+    rows = [(f"t{i:03}", "A", None, f"2026-01-01T10:00:{i % 7:02}", 1.0) for i in range(500)]
+    txn = ledger.prepare_transactions(spark.createDataFrame(
+        [r + (None,) * 9 for r in rows], schemas.TRANSACTION).withColumnsRenamed(ledger._REPORTED))
+    folder = run_folder(spark, "burst-test")
+    ran = running_totals(txn, ["account_id"], ledger.order_columns(), folder, {"_rel": F.col("_delta")}, ranges=8)
+    order = sorted(rows, key=lambda r: (r[3], r[0]))
+    assert {r.transaction_id: r._rel for r in ran.collect()} == {r[0]: -100 * (i + 1) for i, r in enumerate(order)}
+    sizes = [r["count"] for r in spark.read.parquet(f"{folder}/ranges").groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 130
+
+
 def test_hot_and_cold_accounts_together_match_the_reference(spark, sf01):
     # a low bound sends the busiest accounts down the chunked path, the rest not
     from tests.oracle import assert_same
