@@ -19,7 +19,7 @@ import sys
 from collections.abc import Callable
 
 PLAN_MODULES = ("screening", "ledger", "reports", "quality", "messages", "ingest",
-                "exports", "labelling", "model")
+                "exports", "investigation", "labelling", "model")
 
 
 def jobs() -> dict[str, Callable]:

@@ -22,6 +22,8 @@ returns the raw content of string tokens but the quoted form of bare ``NaN``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,18 @@ def payload_display(value: Column | str) -> Column:
     return F.make_valid_utf8(as_col(value))
 
 
+def _with_number_text(value: Column, text: Column, name: str) -> Column:
+    """A string field's ``value``, with a number written as the payload ``text`` has it.
+
+    The reader renders numbers anew (``12.50`` as ``12.5``), so the token is taken
+    from the text: an unquoted number after the field's name that equals the value.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(rf'"{re.escape(name)}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(tokens, lambda t: t.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"),
+                  F.coalesce(F.get(F.reverse(same), F.lit(0)), value)).otherwise(value)
+
+
 class Parsed:
     """The two parses of a payload, held in columns of a DataFrame.
 
@@ -115,6 +129,8 @@ class Parsed:
         typed = F.col(self.typed)[f.name]
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             typed = F.when(~self._string_token_in_number(f.name), typed)
+        elif isinstance(f.dataType, T.StringType):
+            typed = _with_number_text(typed, F.col(self.text), f.name)
         return F.when(self.is_json_object(), typed)
 
     def fields(self) -> list[Column]:
@@ -179,6 +195,8 @@ def _decode_expr(text: Column, schema: T.StructType) -> Column:
         v = typed[f.name]
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             v = F.when(~F.coalesce(loose[f.name].isin(_NON_NUMERIC_STRINGS), F.lit(False)), v)
+        elif isinstance(f.dataType, T.StringType):
+            v = _with_number_text(v, text, f.name)
         out.append(F.when(ok, v).alias(f.name))
     return F.struct(*out)
 

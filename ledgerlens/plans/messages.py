@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,15 +34,10 @@ def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame
     The clean messages of each known topic are landed beside it, decoded.
     """
     out = run_folder(spark, "quarantine")
-    triaged = M.triage(read_messages(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = materialize(M.quarantined(triaged), f"{out}/quarantine")
-        for topic in schemas.TOPIC_SCHEMAS:
-            (M.landed_rows(triaged, topic)
-             .write.mode("overwrite").parquet(f"{out}/{schemas.SINK_NAMES[topic]}"))
-    finally:
-        triaged.unpersist()
-    return bad
+    triaged = materialize(M.triage(read_messages(spark, folder)), f"{out}/triaged")
+    for topic in schemas.TOPIC_SCHEMAS:
+        M.landed_rows(triaged, topic).write.parquet(f"{out}/{schemas.SINK_NAMES[topic]}")
+    return materialize(M.quarantined(triaged), f"{out}/quarantine")
 
 
 def unknown_topic_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ instead of rewriting files. The collapsed table is then, per key, the row of
 the latest batch that touched it, which equals the batch collapse over all
 messages read.
 
-The state holds one entry per distinct payload, as an exact collapse must.
+The state holds one entry per distinct payload, as an exact collapse must, but
+only the payload's digest.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _state(envelope: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("partition", "offset", "timestamp"),
                      F.struct("timestamp", "partition", "offset"))
     return (envelope.where(F.col("value").isNotNull())
-            .groupBy("topic", "value")
+            .groupBy("topic", F.unhex(F.sha2("value", 256)).alias("payload"))
             .agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")))
 
 
@@ -33,7 +34,7 @@ def start_first_copies(envelope: DataFrame, sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start collapsing a stream of envelopes into ``sink``."""
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("topic", "value", "_f.partition", "_f.offset", "_f.timestamp", "copies")
+        (batch.select("topic", "payload", "_f.partition", "_f.offset", "_f.timestamp", "copies")
          .write.mode("append")
          .parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
 
@@ -48,5 +49,5 @@ def read_first_copies(spark: SparkSession, sink: str) -> DataFrame:
     """The collapsed table: per (topic, payload), its state in the latest batch."""
     parts = spark.read.parquet(sink)
     latest = F.max_by(F.struct("partition", "offset", "timestamp", "copies"), F.col("batch_id"))
-    return (parts.groupBy("topic", "value").agg(latest.alias("_s"))
+    return (parts.groupBy("topic", "payload").agg(latest.alias("_s"))
             .select("topic", "_s.partition", "_s.offset", "_s.timestamp", "_s.copies"))

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import duckdb
+import numpy as np
 import pytest
 
 from ledgerlens.operators.labelling import HIGH_RISK_COUNTRIES, KIND_NAMES
@@ -176,15 +177,26 @@ def test_labelled_matches_brute_force(spark, sf001, scale):
     assert set(kinds) <= set(KIND_NAMES)
 
 
-def test_backtest_counts_are_consistent(spark, sf01):
-    rows = P.backtest_rules_on_injected(spark, sf01).collect()
-    assert {r.fraud_reasons for r in rows} <= set(KIND_NAMES) | {""}
-    for r in rows:
-        assert r.any_rule <= r.rows
-        assert max(r.r1, r.r2, r.r3, r.r4, r.r5, r.r6) <= r.any_rule
-    by = {r.fraud_reasons: r for r in rows}
-    assert by["simulated_blacklisted_merchant"].r2 == by["simulated_blacklisted_merchant"].rows
-    assert by["simulated_high_risk_country"].r5 == by["simulated_high_risk_country"].rows
+def test_backtest_counts_equal_the_rules_in_plain_python(spark, sf01):
+    wide = [r.asDict() for r in P.labelled_wide(spark, sf01).collect()]
+    amounts = [r["amount"] for r in wide if r["amount"] is not None and r["amount"] == r["amount"]]
+    limit = float(np.percentile(amounts, 95))
+
+    def fires(r):
+        amount, closing = (r[c] if r[c] is not None else float("nan") for c in ("amount", "closing_balance"))
+        return [closing < 1000, r["merchant"] in ("Vision Corp", "Pinnacle Ltd", "Omega LLC"),
+                r["location"] in ("Lakeview", "Springfield", "Newport"), amount > limit,
+                bool(r["is_foreign"] and r["is_high_risk_country"]),
+                r["account_type_txn"] == "credit" and r["transaction_type"] in ("withdrawal", "payment") and amount > 3000]
+
+    expected = {}
+    for r in wide:
+        hits = fires(r)
+        now = expected.setdefault(r["fraud_reasons"], [0] * 8)
+        expected[r["fraud_reasons"]] = [n + x for n, x in zip(now, [1, *hits, any(hits)])]
+    got = {r.fraud_reasons: [r.rows, r.r1, r.r2, r.r3, r.r4, r.r5, r.r6, r.any_rule]
+           for r in P.backtest_rules_on_injected(spark, sf01).collect()}
+    assert got == expected and len(got) == 6  # five kinds, and rows left as they were
 
 
 def test_sample_cut_inside_a_tie_group(spark):

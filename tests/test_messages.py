@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from ledgerlens import schemas
+from ledgerlens.functions import json_codec
 from ledgerlens.plans import messages as P
 from ledgerlens.sources.landed import read_landed
 from tests.oracle import assert_same, normalize
@@ -168,3 +169,15 @@ def test_corrupt_column_reports_bad_payloads_only(spark):
     got = {r.v: ((r.a, r.b, r.c), r.corrupt is not None) for r in out}
     for payload, row, corrupt in cases:
         assert got[payload] == (row, corrupt), payload
+
+
+@pytest.mark.parametrize("token", ["12.50", "1e3", "-0.10", "007.5", "12345678901234567890", "1E+2", "true", "0"])
+def test_numbers_in_string_fields_keep_their_text(spark, token):
+    """Made-up payloads; a leading zero is not JSON, so that payload does not decode."""
+    payload = f'{{"note": "\\"account_id\\": 5", "account_id" : {token}, "balance": 12.50, "customer_id": "12.50"}}'
+    df = spark.createDataFrame([(payload.encode(),)], "value binary")
+    row = json_codec.decode_frame(df, "value", schemas.ACCOUNT).first()
+    nested = df.select(json_codec.decode("value", schemas.ACCOUNT).alias("s")).select("s.*").first()
+    whole = token != "007.5"
+    assert row == nested
+    assert (row.account_id, row.customer_id, row.balance) == ((token, "12.50", 12.5) if whole else (None, None, None))
