@@ -6,11 +6,13 @@ changed words. Such copies agree in long runs of words between the changes.
 1. Samples: of every nine neighbouring runs of eleven words, the one with the
    least hash is taken. So a stretch of 19 words gives the same sample wherever
    it stands, and near copies always have one in common.
-2. Around samples that several documents share, every run of eleven words is
-   looked up. Each belongs to the smallest ``doc_id`` that has it. No documents
-   are compared in pairs, so a phrase may be as frequent as it likes.
+2. Around samples that several documents share, the runs of eleven words are
+   looked up; between two that overlap, none is needed. Each belongs to the
+   smallest ``doc_id`` that has it. No documents are compared in pairs, so a
+   phrase may be as frequent as it likes.
 3. Shared runs join to passages across changed words as long as the whole can
-   still be alike; short passages, such as a common phrase, are left alone.
+   still be alike and both parts stand in one other document; short passages,
+   such as a common phrase, are left alone.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from ledgerlens.session import materialize, run_folder
 
 RUN = 11  # words; near copies of MIN_WORDS words or more agree in runs at least this long
 WINDOW = 9  # neighbouring runs of which one is a sample
-AROUND = 64  # words on either side of a shared sample that are looked up
+AROUND = 32  # words on either side of a shared sample that are looked up
 MAX_GAP = 12  # changed words in a row that a passage may contain
 MIN_WORDS = 25
 
@@ -65,7 +67,11 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run near the word positions listed in ``near``, with its span in characters."""
+    """The runs near the word positions listed in ``near``, with their spans in characters.
+
+    Of runs between two listed positions less than a run apart, only those at the
+    positions themselves are given: they overlap, so the words between are in them.
+    """
     for batch in batches:
         for block in th.blocks(batch.column("text")):
             found = th.words(block)
@@ -76,7 +82,13 @@ def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.zeros(len(hashes) + 1, np.int64)
             np.add.at(edges, np.maximum(middle - AROUND, found.first[rows]), 1)
             np.add.at(edges, np.minimum(middle + AROUND + 1, found.first[rows + 1]), -1)
-            at = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (left >= RUN))
+            listed = np.unique(middle)
+            close = np.flatnonzero((np.diff(listed) < WINDOW) & (np.searchsorted(found.first, listed[:-1], "right")
+                                                                 == np.searchsorted(found.first, listed[1:], "right")))
+            between = np.zeros(len(hashes) + 1, np.int64)
+            between[listed[close] + 1] += 1
+            between[listed[close + 1]] -= 1
+            at = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (left >= RUN) & (np.cumsum(between[:-1]) == 0))
             rows = np.searchsorted(found.first, at, "right") - 1
             characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
             base = characters[block.offsets[rows]]
@@ -87,14 +99,15 @@ def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["run", "doc_id", "at", "start", "end"])
 
 
-def joined(at: np.ndarray) -> list[tuple[int, int]]:
+def joined(at: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
     """Join shared runs, given by their sorted word positions, to passages; the first and last index of each.
 
-    Passages join across a gap if they can be 0.75 alike as a whole (Jaccard
+    Parts join across a gap only if some document is the source of runs on both
+    sides: phrases that other documents have one by one are no passage. They join across a gap if they can be 0.75 alike as a whole (Jaccard
     similarity of five-word shingles): of those, a gap breaks its length and
     four more here, and at least four in the other document.
     """
-    breaks = np.flatnonzero(np.diff(at) > 1)
+    breaks = np.flatnonzero(np.diff(at) >= WINDOW)
     done: list[tuple[int, int, int, int]] = []
     for first, last in zip([0, *(breaks + 1).tolist()], [*breaks.tolist(), len(at) - 1]):
         done.append((first, last, int(at[last] - at[first]) + RUN - 4, 0))
@@ -102,7 +115,7 @@ def joined(at: np.ndarray) -> list[tuple[int, int]]:
             (a, b, shared, broken), (c, d, more, also) = done[-2:]
             gap = int(at[c] - at[b]) - RUN
             shared, broken = shared + more, broken + also + max(gap + 4, 0) + 4
-            if gap > MAX_GAP or shared < 3 * broken:
+            if gap > MAX_GAP or shared < 3 * broken or not np.isin(source[c:d + 1], source[a:b + 1]).any():
                 break
             done[-2:] = [(a, d, shared, broken)]
     return [(first, last) for first, last, _, _ in done]
@@ -113,7 +126,7 @@ def passages(doc_id: int, at: np.ndarray, source: np.ndarray, min_words: int) ->
     found, rest = [], np.ones(len(at), bool)
     for removed in (True, False):
         chosen = np.flatnonzero(source != doc_id if removed else rest)
-        for first, last in joined(at[chosen]) if len(chosen) else []:
+        for first, last in joined(at[chosen], source[chosen]) if len(chosen) else []:
             own = chosen[first:last + 1]
             a, b = at[own[0]], at[own[-1]]
             if b - a + RUN >= min_words and (removed or (source[own] == doc_id).any()):
@@ -162,7 +175,7 @@ def repeated_passages(documents: DataFrame, folder: str, min_words: int = MIN_WO
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sampled = texts.mapInArrow(_samples, "run long, doc_id long, at int")
-    shared = materialize(_in_several_documents(sampled), f"{folder}/shared-samples")
+    shared = materialize(sampled.groupBy("run").count().where("count > 1").select("run"), f"{folder}/shared-samples")
     near = sampled.join(shared, "run", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("near"))
     around = materialize(texts.join(materialize(near, f"{folder}/near"), "doc_id").mapInArrow(
         _runs_around, "run long, doc_id long, at int, start int, end int"), f"{folder}/runs")

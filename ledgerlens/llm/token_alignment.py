@@ -36,6 +36,7 @@ BYTE_PAIRS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MOST_IDS = 1 << 16  # ids of either side fit in 16 bits
 PIECE_ENDS = 1 << 16
 BLOCK_CHARACTERS = 1 << 20
+ROWS_AT_ONCE = 2_000
 PAIRS_AT_ONCE = 4_000_000  # pairs of tokens that the driver and the tasks hold at a time
 LONG_SPACE = 100_000
 
@@ -74,12 +75,12 @@ def byte_pair_side(file: bytes) -> Side:
     if merged != sorted(merged):
         raise ValueError("the ids of the vocabulary do not follow the order of its merges")
     fast = tiktoken.Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    plain = Tokenizer.from_str(file.decode())
-    plain.encode_special_tokens = True
     blank = re.compile(rf"\s{{{LONG_SPACE}}}")  # so much white space overflows the fast encoder's stack
 
     def encode(text: str) -> np.ndarray:
         if len(text) >= LONG_SPACE and blank.search(text):
+            plain = Tokenizer.from_str(file.decode())
+            plain.encode_special_tokens = True
             return np.array(plain.encode(" " + text, add_special_tokens=False).ids, np.uint32)
         return np.array(fast.encode_ordinary(" " + text), np.uint32)
 
@@ -280,7 +281,7 @@ def align_tokens(documents: DataFrame, folder: str, byte_pairs: str | None = Non
         Path(p).read_bytes() for p in (byte_pairs or tokenizer_file(BYTE_PAIRS), pieces or tokenizer_file(PIECES))))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             found = align(batch.column("text"), _sides(*files.value))
             none = np.zeros(batch.num_rows, np.int64)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **found, "n_best": none, "count_sum": none})

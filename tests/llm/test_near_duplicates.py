@@ -122,3 +122,13 @@ def test_passages_beside_frequent_phrases(spark):
     found = {(r.doc_id, dict(rows)[r.doc_id][r.start:r.end]) for r in repeated_passages(df, run_folder(spark, "test")).collect()}
     assert {(10, passage), (11, passage), (20, twice), (21, twice)} <= found
     assert {doc_id for doc_id, _ in found} == {10, 11, 20, 21}
+
+
+def test_phrases_of_several_documents_in_a_row_are_no_passage(spark):
+    """A made-up document that strings together what three others have one phrase each of."""
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    phrases = [prose(name, 20) for name in "xyz"]
+    rows = [(i, f"{prose(f'a{i}_', 40)} {phrase} {prose(f'b{i}_', 40)}") for i, phrase in enumerate(phrases)]
+    rows.append((9, f"{prose('c', 30)} {' '.join(phrases)} {prose('d', 30)}"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeated_passages(df, run_folder(spark, "test")).where("removed").count() == 0
