@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import text_hashing as th
+from ledgerlens.session import materialize, run_folder
 
 SEED_WORDS = 5
 COVERAGE = 0.75
@@ -31,23 +32,38 @@ def tiles(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[t
     words and overlap neither in the text nor in the item.
     """
     free_text, free_item, found = np.ones(len(text), bool), np.ones(len(item), bool), []
-    for size in range(min(len(text), len(item)), least - 1, -1):
-        open_item = np.flatnonzero(np.convolve(free_item, np.ones(size, int), "valid") == size)
-        open_text = np.flatnonzero(np.convolve(free_text, np.ones(size, int), "valid") == size)
-        if not len(open_item) or not len(open_text):
-            continue
-        a, b = th.run_hashes(text, size), th.run_hashes(item, size)
-        places = defaultdict(list)
-        for j in open_item:
-            places[int(b[j])].append(int(j))
-        for i in open_text[np.isin(a[open_text], b[open_item])]:
-            for j in places[int(a[i])]:
-                if free_text[i:i + size].all() and free_item[j:j + size].all() and (
-                        text[i:i + size] == item[j:j + size]).all():
-                    found.append((int(i), j, size))
-                    free_text[i:i + size] = free_item[j:j + size] = False
+
+    def shared(size: int) -> tuple[np.ndarray, np.ndarray, dict[int, list[int]]]:
+        """Unmarked runs of ``size`` words that both sides have: their places in the text, hashes, and places in the item."""
+        i, j = _unmarked(free_text, size), _unmarked(free_item, size)
+        a, b = th.run_hashes(text, size)[i], th.run_hashes(item, size)[j]
+        both, also, places = np.isin(a, b), np.isin(b, a), defaultdict(list)
+        for place, run in zip(j[also].tolist(), b[also].tolist()):
+            places[run].append(place)
+        return i[both], a[both], places
+
+    most = min(len(text), len(item))
+    while True:
+        low, high = least - 1, most
+        while low < high:  # a shared run holds shorter ones, so the longest length is found by halving
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(shared(middle)[0]) else (low, middle - 1)
+        if low < least:
+            return found
+        starts, hashes, places = shared(low)
+        for i, run in zip(starts.tolist(), hashes.tolist()):
+            for j in places[run]:
+                if free_text[i:i + low].all() and free_item[j:j + low].all() and (text[i:i + low] == item[j:j + low]).all():
+                    found.append((i, j, low))
+                    free_text[i:i + low] = free_item[j:j + low] = False
                     break
-    return found
+        most = low - 1
+
+
+def _unmarked(free: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` unmarked words in a row begin."""
+    total = np.append(0, np.cumsum(free))
+    return np.flatnonzero(total[size:] - total[:len(total) - size] == size)
 
 
 def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, list[list[int]]]:
@@ -127,7 +143,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = C
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(2 * size / block_bytes))
     schema = "doc_id long, item_id long, coverage double, tiles long, longest_tile long"
-    found = documents.sparkSession.createDataFrame([], schema)
+    found, folder = documents.sparkSession.createDataFrame([], schema), run_folder(documents.sparkSession, "leaks")
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         words, kept = [], []
@@ -138,7 +154,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = C
                 kept.append(block.first_row + i)
         if words:
             ids = rows.column("item_id").combine_chunks().take(pa.array(kept))
-            found = found.union(texts.mapInArrow(_scan(words, ids, coverage), schema))
+            leaks = texts.mapInArrow(_scan(words, ids, coverage), schema)
+            # with several blocks, each is done with before the next is fetched
+            found = found.union(leaks if parts == 1 else materialize(leaks, f"{folder}/{part}"))
     return found
 
 

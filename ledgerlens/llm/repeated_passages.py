@@ -191,8 +191,8 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     consists of removed passages alone becomes empty, and a null text stays
     null.
     """
-    spans = (passages.where("removed").groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")))
+    spans = (passages.where("removed").groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gaps")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -203,9 +203,9 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             return "".join(text[a:b] for a, b in zip(ends, [*(g["start"] for g in gaps), len(text)]))
         return pd.Series([kept(t, g) for t, g in zip(texts, spans)], dtype=object)
 
-    joined = documents.join(spans, F.col("doc_id") == F.col("_doc"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))
-    return joined.withColumn("text", text).select(*documents.columns)
+    joined = documents.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
+    text = F.when(F.col("s.gaps").isNull(), F.col("d.text")).otherwise(cut("d.text", "s.gaps")).alias("text")
+    return joined.select(*[text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Greedy string tiling against a brute-force version, and leaks in small tables."""
 
 import random
+import time
 
 import numpy as np
 
@@ -54,3 +55,13 @@ def test_leaks(spark):
         assert sorted((r.doc_id, r.item_id, r.tiles) for r in found) == expected
     assert leaked_items(docs, benchmark.limit(0)).count() == 0
     assert leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_long_copies_take_little_time():
+    """A copied item of 20,000 made-up words, one of them changed."""
+    words = np.random.default_rng(1).integers(2, 2**63, 20_000).astype(np.uint64)
+    copy = words.copy()
+    copy[7_000] = 1
+    start = time.process_time()
+    assert tiles(copy, words) == [(7_001, 7_001, 12_999), (0, 0, 7_000)]
+    assert time.process_time() - start < 2
