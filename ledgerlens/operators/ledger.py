@@ -65,10 +65,15 @@ _REPORTED = {"opening_balance": "reported_opening", "closing_balance": "reported
              "account_type": "account_type_txn"}
 
 
+def is_credit(transaction_type: str) -> Column:
+    """Whether the type is a deposit or payment; a missing type is not."""
+    return F.coalesce(F.col(transaction_type).isin(list(CREDIT_TYPES)), F.lit(False))
+
+
 def prepare_transactions(transactions: DataFrame, credits_add: bool = False) -> DataFrame:
     """Transactions with parsed time, amount in cents and the signed balance change."""
     amount_c = F.coalesce(cents("amount"), F.lit(0))
-    credit = F.coalesce(F.col("transaction_type").isin(list(CREDIT_TYPES)), F.lit(False))
+    credit = is_credit("transaction_type")
     change = F.when(credit, amount_c if credits_add else F.lit(0)).otherwise(-amount_c)
     return (transactions.where(F.col("account_id").isNotNull())
             .withColumns({"_t": parse_wallclock("timestamp"), "_amt": amount_c,

@@ -21,7 +21,7 @@ from ledgerlens.sources.landed import LandedTables, read_landed
 from ledgerlens.sources.topics import (
     kafka_envelope_stream, stream_envelope_files, to_topic_messages, write_to_kafka, write_to_store,
 )
-from ledgerlens.streaming import current, daily, dedup, ingest
+from ledgerlens.streaming import balances, current, daily, dedup, ingest
 from ledgerlens.streaming.screening import flag_stream
 
 # A pattern, because a stream over a plain path takes a file for a missing folder.
@@ -182,6 +182,13 @@ def late_accounts_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_sink(spark, f"{out}/wide", schemas.WIDE)
 
 
+def live_balances_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction message with the balance before and after it, kept while the messages stream in."""
+    out = run_folder(spark, "live-balances")
+    ingest.await_all(spark, balances.start_balances(message_stream(spark, folder), out))
+    return balances.read_balances(spark, out)
+
+
 def republish_and_reland_tables(spark: SparkSession, folder: str, bootstrap_servers: str = "localhost:9092",
                                 topics: dict[str, str] | None = None, use_broker: bool = False) -> DataFrame:
     """Publish the three landed tables to their topics and land them again from there.
@@ -320,3 +327,23 @@ bank_customers AS ({_decoded_sql(schemas.CUSTOMERS_TOPIC, schemas.CUSTOMER)}),
 wide AS ({screening.WIDE_ROWS_SQL})
 SELECT * FROM wide
 """
+
+LIVE_BALANCES_SQL = f"""
+WITH firsts AS (SELECT * FROM topic_messages WHERE value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, value ORDER BY "timestamp", "partition", "offset") = 1),
+j AS (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                     THEN CAST(decode(value) AS JSON) END AS j FROM firsts),
+a AS (SELECT "timestamp" AS w, "partition" AS p, "offset" AS o, {messages._field_sql(schemas.ACCOUNT["account_id"])} AS account_id,
+        {messages._field_sql(schemas.ACCOUNT["balance"])} AS balance FROM j WHERE topic = '{schemas.ACCOUNTS_TOPIC}'),
+s AS (SELECT account_id, CASE WHEN isfinite(balance) THEN CAST(round(balance * 100) AS HUGEINT) END AS start
+      FROM a WHERE account_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY w, p, o) = 1),
+t AS (SELECT "timestamp" AS w, "partition", "offset",
+        {", ".join(f'{messages._field_sql(schemas.TRANSACTION[c])} AS {c}' for c in ("transaction_id", "account_id", "amount", "transaction_type"))}
+      FROM j WHERE topic = '{schemas.TRANSACTIONS_TOPIC}'),
+c AS (SELECT *, CASE WHEN isfinite(amount) THEN CAST(round(amount * 100) AS HUGEINT) ELSE 0 END AS c,
+        coalesce(transaction_type IN ('deposit', 'payment'), false) AS credit FROM t JOIN s USING (account_id)),
+b AS (SELECT *, start - sum(CASE WHEN credit THEN 0 ELSE c END) OVER (PARTITION BY account_id ORDER BY w, "partition", "offset") AS closing FROM c)
+SELECT "partition", "offset", transaction_id, account_id, amount, transaction_type,
+  CAST(CASE WHEN credit THEN closing - c ELSE closing + c END AS DOUBLE) / 100 AS opening_balance,
+  CAST(closing AS DOUBLE) / 100 AS closing_balance FROM b
+"""

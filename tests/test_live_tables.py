@@ -10,7 +10,7 @@ from ledgerlens import schemas
 from ledgerlens.plans import ingest as P
 from ledgerlens.session import run_folder
 from ledgerlens.sources.topics import stream_envelope_files, to_topic_messages, write_to_store
-from ledgerlens.streaming import current, daily, ingest
+from ledgerlens.streaming import balances, current, daily, ingest
 from tests.oracle import assert_same, normalize
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -103,3 +103,41 @@ def test_republished_text_keeps_its_characters_and_lands_once(spark):
     for _ in range(2):
         ingest.await_all(spark, [ingest.land(stream_envelope_files(spark, f"{out}/store"), route)])
         assert normalize(ingest.read_sink(spark, route.sink, route.schema).collect()) == normalize(rows)
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_live_balances_do_not_depend_on_the_order_of_reading(spark, sf001, descending):
+    """Three batches with a restart before each; read backwards, every batch corrects the balances after it."""
+    out = run_folder(spark, "balances-test")
+    messages = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).orderBy("timestamp", ascending=not descending).collect()
+    for part in range(3):
+        put(spark, f"{out}/in", messages[part * len(messages) // 3:(part + 1) * len(messages) // 3])
+        ingest.await_all(spark, balances.start_balances(stream_envelope_files(spark, f"{out}/in"), f"{out}/kept", ranges=3))
+    assert assert_same(balances.read_balances(spark, f"{out}/kept"), sf001, P.LIVE_BALANCES_SQL) > 0
+
+
+def test_live_balances_follow_late_messages_and_earlier_copies(spark):
+    """Made-up messages over several days: a copy of a known one turns up that was written days earlier."""
+    out, day = run_folder(spark, "balances-test"), 24 * 60
+
+    def spent(offset, minute, amount, name=None, kind="purchase"):
+        record = {"transaction_id": name or f"t{offset}", "account_id": "a", "amount": amount, "transaction_type": kind}
+        return message(schemas.TRANSACTIONS_TOPIC, offset, minute, record)
+
+    opened = message(schemas.ACCOUNTS_TOPIC, 0, 9 * day, {"account_id": "a", "balance": 100.0})
+    reopened = message(schemas.ACCOUNTS_TOPIC, 1, 10 * day, {"account_id": "a", "balance": 5.0})
+    steps = [
+        ([spent(1, 2 * day, 10.0), spent(2, 5 * day, 20.0, "moved"), spent(3, 7 * day, 1.0)], {}),
+        ([opened, reopened], {1: 90.0, 2: 70.0, 3: 69.0}),
+        ([spent(4, day, 20.0, "moved")], {4: 80.0, 1: 70.0, 3: 69.0}),
+        ([spent(9, 4 * day, 0.5)], {4: 80.0, 1: 70.0, 9: 69.5, 3: 68.5}),
+        ([spent(5, 6 * day, 0.1), spent(6, 8 * day, 20.0, "moved")], {4: 80.0, 1: 70.0, 9: 69.5, 5: 69.4, 3: 68.4}),
+        ([spent(7, 3 * day, None), spent(8, 3 * day, 7.0, kind="deposit")],
+         {4: 80.0, 1: 70.0, 7: 70.0, 8: 70.0, 9: 69.5, 5: 69.4, 3: 68.4}),
+    ]
+    for rows, expected in steps:
+        put(spark, f"{out}/in", rows)
+        ingest.await_all(spark, balances.start_balances(stream_envelope_files(spark, f"{out}/in"), f"{out}/kept"))
+        got = balances.read_balances(spark, f"{out}/kept").collect()
+        assert {r.offset: r.closing_balance for r in got} == expected and len(got) == len(expected)
+    assert {r.offset: r.opening_balance for r in got}[8] == 63.0
