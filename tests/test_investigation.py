@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerlens import schemas
-from ledgerlens.operators import cases, contacts, history
+from ledgerlens.operators import balance_gaps, cases, compromise, contacts, history, lookalikes
 from ledgerlens.operators.components import connected_components
 from ledgerlens.plans import investigation as P
 from ledgerlens.session import run_folder
@@ -15,6 +15,9 @@ CASES = [
     (P.transactions_against_history, P.TRANSACTION_HISTORY_SQL),
     (P.investigation_cases, P.INVESTIGATION_CASES_SQL),
     (P.linked_customers, P.LINKED_CUSTOMERS_SQL),
+    (P.lost_transaction_gaps, P.BALANCE_GAPS_SQL),
+    (P.common_points_of_compromise, P.COMPROMISE_SQL),
+    (P.disguised_blacklist_names, P.LOOKALIKES_SQL),
 ]
 
 
@@ -108,3 +111,40 @@ def test_components_equal_a_plain_search(spark):
     df = spark.createDataFrame(links, "a int, b int")
     got = connected_components(df, "a", "b", run_folder(spark, "components-test")).collect()
     assert sorted(map(tuple, got)) == sorted((n, group[n]) for n in linked)
+
+
+def test_gaps_show_where_a_transaction_is_missing(spark):
+    """A made-up account whose second of four purchases never arrived, with a deposit and odd balances."""
+    def row(tid, opening, closing, kind="purchase", account="a"):
+        return dict(transaction_id=tid, account_id=account, opening_balance=opening, closing_balance=closing, transaction_type=kind)
+
+    rows = [row("1", 100.0, 90.0), row("3", 70.3, 60.0), row("4", 60.0, 0.0), row("5", 55.0, 60.0, "deposit"),
+            row("6", float("nan"), 7.0), row("7", 7.0, 7.0), row("8", 8.0, 8.0, None), row("9", 70.3, 1.0), row(None, 70.3, 1.0),
+            row("x", 5.0, 4.0, account="closed"), row("y", 5.0, 4.0, account=None)]
+    accounts = frame(spark, schemas.ACCOUNT, [dict(account_id="a", balance=100.0), dict(account_id="closed", balance=float("inf"))])
+    transactions = frame(spark, schemas.TRANSACTION, rows)
+    for copies in (transactions, transactions.union(transactions)):
+        assert sorted(map(tuple, balance_gaps.balance_gaps(copies, accounts).collect())) == [("a", 8.0, 1), ("a", 70.3, 2)]
+
+
+def test_only_use_before_the_first_fraud_counts(spark):
+    """Made-up use of two merchants; one fraud has no readable time."""
+    def used(account, merchant, day, fraud=False):
+        return dict(account_id=account, merchant=merchant, timestamp=day and f"2026-01-0{day}T00:00:00", is_fraud=fraud)
+
+    rows = [used("a", "pump", 1), used("a", "shop", 3), used("a", "shop", 2, True), used("b", "pump", 1), used("b", None, 4, True),
+            used("c", "pump", 1), used("c", "shop", 2), used("c", "shop", None, True), used("d", "shop", 5), used(None, "pump", 1)]
+    got = compromise.common_points(frame(spark, schemas.TRANSACTION, rows), run_folder(spark, "compromise-test"))
+    assert normalize(got.collect()) == normalize([("pump", 3, 2, 2 / 3, 4 / 3), ("shop", 2, 0, 0.0, 0.0)])
+    honest = frame(spark, schemas.TRANSACTION, rows[5:7])
+    assert {r.lift for r in compromise.common_points(honest, run_folder(spark, "compromise-test")).collect()} == {None}
+    assert compromise.common_points(honest.limit(0), run_folder(spark, "compromise-test")).collect() == []
+
+
+def test_disguised_names_are_found_in_plain_form(spark):
+    """Made-up spellings: full-width letters, accents, typing errors, and names too far away."""
+    names = {" OMEGA llc.": 0, "Ｏｍｅｇａ LLC": 0, "Ómega-LLC": 0, "Omega LC": 1, "0mega LLC": 1, "Omega LLC": None, "Omega": None,
+             "": None, "Omega LLC 24": None, None: None}
+    rows = [dict(merchant=n, amount=a) for n in names for a in (0.1, 0.2, float("nan"))]
+    got = lookalikes.lookalikes(frame(spark, schemas.TRANSACTION, rows), {"merchant": ["Omega LLC", "Vision Corp"], "location": ["Newport"]})
+    assert sorted(map(tuple, got.collect())) == sorted(("merchant", n, "Omega LLC", d, 3, 0.3) for n, d in names.items() if d is not None)
