@@ -60,10 +60,10 @@ def _stamp(arrived: DataFrame, path: str, batch: int, ranges: int | None) -> Non
     new = materialize(arrived.select(
         F.col("key").alias("account_id"), "payload", "first.*", "record.transaction_id", "record.amount",
         "record.transaction_type", F.floor(F.unix_micros("first._time") / 86_400_000_000).cast("int").alias("day")), f"{scratch}/new")
-    since = new.groupBy("account_id").agg(F.min("day").alias("_day"), F.min(F.struct(*_WRITTEN)).alias("_since"))
-    rows, moved = new.withColumn("_carried", F.lit(None).cast("decimal(38,0)")), None
+    rows, moved = new.withColumns({"_change": _change(), "_new": F.lit(1)}), None
     earliest = new.agg(F.min("day")).first()[0]
     if batch and earliest is not None:
+        since = new.groupBy("account_id").agg(F.min("day").alias("_day"))
         stamped = spark.read.schema(_ROWS).parquet(f"{path}/rows").where((F.col("batch") < batch) & (F.col("day") >= earliest))
         again = materialize(_latest(stamped.join(since, "account_id").where("day >= _day").select(*stamped.columns))
                             .select(*new.columns), f"{scratch}/again")
@@ -71,20 +71,21 @@ def _stamp(arrived: DataFrame, path: str, batch: int, ranges: int | None) -> Non
         # where an earlier copy moves a message to an earlier day, its old day must tell that it is gone
         moved = again.join(sent_again, ["account_id", "payload"], "left_semi")
         again = again.join(sent_again, ["account_id", "payload"], "left_anti")
-        # the last batch that touched an earlier day stamped all rows from there on
+        # the last batch that touched an earlier day stamped all rows from there on; its sum comes first, without a time
         days = spark.read.schema(_DAYS).parquet(f"{path}/days").where(F.col("batch") < batch)
         carried = days.join(since, "account_id").where("day < _day").groupBy("account_id").agg(
-            F.max_by("changes", F.struct("batch", "day")).alias("_carried"))
-        rows = new.unionByName(again).join(carried, "account_id", "left")
+            F.max_by("changes", F.struct("batch", "day")).alias("_change"))
+        rows = (rows.unionByName(again.withColumns({"_change": _change(), "_new": F.lit(0)}))
+                .unionByName(carried.withColumn("_new", F.lit(0)), allowMissingColumns=True))
     ran = running_totals(rows, ["account_id"], [F.col(c) for c in _WRITTEN], f"{scratch}/totals",
-                         {"_sum": _change()}, ranges=ranges)
-    ran = materialize(ran.withColumn("changes", (F.col("_sum") + F.coalesce("_carried", F.lit(0))).cast("decimal(38,0)"))
-                      .drop("_sum", "_carried"), f"{scratch}/stamped")
-    changed = ran.join(since, "account_id").where(F.struct(*_WRITTEN) >= F.col("_since")).drop("_day", "_since").withColumn(
-        "present", F.lit(True))
+                         {"changes": F.col("_change"), "_arrived": F.col("_new")}, ranges=ranges)
+    ran = materialize(ran.where("_time is not null").withColumn("changes", F.col("changes").cast("decimal(38,0)")).drop("_change", "_new"),
+                      f"{scratch}/stamped")
+    changed = ran.where("_arrived > 0").drop("_arrived").withColumn("present", F.lit(True))
     if moved is not None:
         changed = changed.unionByName(moved.withColumn("present", F.lit(False)), allowMissingColumns=True)
-    _append(changed, f"{path}/rows", batch, "day")
+    # in order of time, each task writes few days, and a busy day is written by several
+    _append(changed.repartitionByRange("day", *_WRITTEN), f"{path}/rows", batch, "day")
     _append(ran.groupBy("account_id", "day").agg(F.max_by("changes", F.struct(*_WRITTEN)).alias("changes")), f"{path}/days", batch)
 
 
