@@ -84,18 +84,28 @@ def fraud_patterns(missed: DataFrame, folder: str, least_fraud: int = 5, least_p
     A pattern qualifies with at least ``least_fraud`` fraudulent transactions
     that make up at least ``least_precision`` of those it matches. Longer ones
     are left out when a part of them qualifies by itself. Transactions are
-    counted by id, each once. Nearly all ids have one set of values, so these
-    are counted per set of values before patterns are formed; only ids with
-    several sets are followed one by one. Intermediate tables are written below
-    ``folder``, a fresh folder that all executors share.
+    counted by id, each once. Nearly all ids have one row, so these are counted
+    per set of values before patterns are formed; only ids with several rows
+    are followed one by one. Most patterns never occur in enough frauds, so
+    these are looked for among the frauds alone and only the others are counted
+    over all rows: a task holds counts of patterns that may qualify, not of all
+    that its rows match. Intermediate tables are written below ``folder``, a
+    fresh folder that all executors share.
     """
-    seen = materialize(missed.where("transaction_id is not null and is_fraud is not null").groupBy(*columns, "transaction_id").agg(
-        F.max("is_fraud").alias("_fraud")), f"{folder}/seen")
-    several = seen.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1").select("transaction_id")
+    rows = materialize(missed.where("transaction_id is not null and is_fraud is not null").select(
+        *columns, "transaction_id", F.col("is_fraud").alias("_fraud")), f"{folder}/rows")
     matches = F.explode(_patterns(columns, longest)).alias("pattern")
-    single = (seen.join(several, "transaction_id", "left_anti").groupBy(*columns)
-              .agg(F.count(F.lit(1)).alias("n"), F.count_if("_fraud").alias("f")).select(matches, "n", "f"))
-    followed = (seen.join(several, "transaction_id", "left_semi").select(matches, "transaction_id", "_fraud")
+    # rows are at least as many as ids, so no pattern that qualifies is missing here
+    possible = materialize(
+        rows.where("_fraud").groupBy(*columns).agg(F.count(F.lit(1)).alias("f")).select(matches, "f")
+        .groupBy("pattern").agg(F.sum("f").alias("f")).where(F.col("f") >= least_fraud).select("pattern"), f"{folder}/possible")
+    several = materialize(rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("transaction_id"),
+                          f"{folder}/several")
+    single = (rows.join(several, "transaction_id", "left_anti").groupBy(*columns)
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("_fraud").alias("f")).select(matches, "n", "f")
+              .join(possible, "pattern", "left_semi"))
+    followed = (rows.join(several, "transaction_id", "left_semi").select(matches, "transaction_id", "_fraud")
+                .join(possible, "pattern", "left_semi")
                 .groupBy("pattern", "transaction_id").agg(F.max("_fraud").alias("_fraud"))
                 .select("pattern", F.lit(1).cast("bigint").alias("n"), F.col("_fraud").cast("bigint").alias("f")))
     counted = single.unionByName(followed).groupBy("pattern").agg(F.sum("n").alias("transactions"), F.sum("f").alias("fraud"))

@@ -71,3 +71,16 @@ def test_patterns_are_the_shortest_that_qualify(spark):
     df = spark.createDataFrame(rows, schemas.T.StructType(fields))
     got = rule_tuning.fraud_patterns(df, run_folder(spark, "patterns-test"))
     assert len(expected) > 5 and normalize(got.collect()) == normalize(expected)
+
+
+def test_only_patterns_of_enough_frauds_are_counted(spark):
+    """Most rows have a merchant and a place of their own, whose patterns must not pile up while counting."""
+    columns = rule_tuning.PATTERN_COLUMNS
+    fields = [schemas.WIDE[c] for c in ("transaction_id", *columns, "is_fraud")]
+    rows = [(f"t{i}", "payment", "savings", f"m{i}", f"p{i}", False, False, i % 50 == 0) for i in range(500)]
+    rows += [(f"f{i}", "payment", "savings", "m", "p", False, False, True) for i in range(6)]
+    folder = run_folder(spark, "patterns-test")
+    got = rule_tuning.fraud_patterns(spark.createDataFrame(rows, schemas.T.StructType(fields)), folder)
+    assert {(r.merchant, r.location, r.transactions, r.fraud) for r in got.collect()} == {("m", None, 6, 6), (None, "p", 6, 6)}
+    # one, two or three conditions on six columns
+    assert spark.read.parquet(f"{folder}/possible").count() == 6 + 15 + 20
