@@ -29,3 +29,10 @@ def test_explicit_hot_key_split_gives_the_same_wide_rows(spark, sf01):
     # a low bound sends the busiest accounts and customers down the broadcast side
     assert_same(denormalize(t.transactions, t.accounts, t.customers, hot_rows=50), sf01,
                 S.WIDE_ROWS_SQL)
+
+
+def test_export_of_one_task_is_screened_by_several(spark, scratch):
+    path = f"{scratch}/one-task"
+    S.write_csv(spark.range(0, 450_000, 1, 1).selectExpr("cast(id as double) as amount"), path)
+    read = S.read_csv(spark, path, S.schemas.T.StructType([S.schemas.WIDE["amount"]]))
+    assert read.rdd.getNumPartitions() == 3 and read.count() == 450_000
